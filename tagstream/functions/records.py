@@ -42,12 +42,16 @@ def format_records(words: DataFrame) -> DataFrame:
 
 
 def cut_records(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``files(value, ...)`` with whole file texts -> one row per record, as its 8 lines."""
-    lines = F.split(F.col("value"), "\n")
+    """``files(value, ...)`` with whole file texts -> one row per record, as its 8 lines.
+
+    Each file is split once; records are slices of that one array.
+    """
+    split = files.select(*keep, F.split(F.col("value"), "\n").alias("all_lines"))
+    lines = F.col("all_lines")
     n_records = F.floor(F.size(lines) / RECORD_LINES).cast("int")
     starts = F.sequence(F.lit(0), n_records - 1)
     records = F.transform(starts, lambda i: F.slice(lines, i * RECORD_LINES + 1, RECORD_LINES))
-    return files.where(n_records > 0).select(*keep, F.explode(records).alias("lines"))
+    return split.where(n_records > 0).select(*keep, F.explode(records).alias("lines"))
 
 
 def records_as_text(cut: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -101,13 +101,13 @@ def numbered_lines(files: DataFrame) -> DataFrame:
 
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     return numbered_lines(files.select(F.col("_metadata.file_path").alias("file_name"), "value"))
 
 
 def stream_landed_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.option("wholetext", True)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(path)
+    files = reader.text(path, wholetext=True)
     return numbered_lines(files.select(F.col("_metadata.file_path").alias("file_name"), "value"))

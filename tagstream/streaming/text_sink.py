@@ -37,7 +37,7 @@ def write_text_batch(records: DataFrame, location: str, batch_ms: int | None = N
 def read_record_files(spark: SparkSession, location: str) -> DataFrame:
     """Whole files of every batch folder: ``value`` and ``batch_ms``."""
     return (
-        spark.read.option("wholetext", True).option("basePath", location)
-        .text(posixpath.join(location, "batch_ms=*"))
+        spark.read.option("basePath", location)
+        .text(posixpath.join(location, "batch_ms=*"), wholetext=True)
         .select("value", F.col("batch_ms").cast("bigint"))
     )
