@@ -11,12 +11,11 @@ take-ordered.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagstream.functions.porter import porter_stem
+from tagstream.session import enable_checkpoints
 from tagstream.functions.text import (
     REPOST, has_link, remove_stopwords, tokenize, clean_text, utc_day, utc_hour,
 )
@@ -106,10 +105,11 @@ def word_first_seen(words: DataFrame) -> DataFrame:
 
 def tfidf_by_day(words: DataFrame) -> DataFrame:
     """tf = rows of a word that day; idf = ln(days / days with the word)."""
+    enable_checkpoints(words.sparkSession)
     daily = (
         _with_day(words.where(~F.col("is_hashtag")))
         .groupBy("day", "word").agg(F.count(F.lit(1)).alias("tf"))
-    )
+    ).checkpoint(eager=True)
     n_days = daily.select("day").distinct().count()
     df = daily.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     return daily.join(df, "word").select(
@@ -314,7 +314,3 @@ def label_consensus(labels: DataFrame) -> DataFrame:
         .otherwise(F.col("latest.label"))
     )
     return agg.select("post_id", label.cast("int").alias("label"), "n_labels", "positives", "agreed")
-
-
-def safe_log(x: float) -> float:
-    return math.log(x) if x > 0 else float("nan")

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from tagstream.session import enable_checkpoints
 
-ROUNDS_PER_CHECK = 8
+ROUNDS_PER_CHECK = 10
 
 
 def _freeze(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
              max_rounds: int = 600) -> DataFrame:
     """Weighted PageRank of a directed graph ``edges(src, dst, weight)``.
 
@@ -33,7 +33,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     normalised solution of ``x = (1 - d) / N + d * P'x`` with the dangling
     rows of P left empty.  So each round is a join and an aggregation with no
     global term, and one sum at the end scales ``x`` to ranks summing to 1.
-    Iterates until the largest relative change is below ``tol``.
+    Iterates until the largest relative change per round is below ``tol``;
+    the distance to the fixed point is then at most about d / (1 - d) times
+    that, so the default leaves ranks within 1e-7 relative of the fixed point.
     Returns ``(node, rank)``.
     """
     spark = edges.sparkSession
@@ -54,14 +56,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     teleport = (1.0 - damping) / n
     x = _freeze(nodes.select("node", F.lit(1.0 / n).alias("x")))
 
+    zero = nodes.select("node", F.lit(0.0).alias("c"))
+
     def step(r: DataFrame) -> DataFrame:
-        msgs = (
-            norm.join(r, norm.src == r.node)
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("x") * F.col("share")).alias("inflow"))
+        # Messages along edges plus a zero for every node, summed in one aggregation.
+        msgs = norm.join(r, norm.src == r.node).select(
+            F.col("dst").alias("node"), (F.col("x") * F.col("share")).alias("c")
         )
-        return nodes.join(msgs, "node", "left").select(
-            "node", (F.lit(teleport) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x")
+        return (
+            msgs.unionByName(zero).groupBy("node")
+            .agg((F.lit(teleport) + F.lit(damping) * F.sum("c")).alias("x"))
         )
 
     for _ in range(0, max_rounds, ROUNDS_PER_CHECK):
@@ -70,6 +74,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         for _ in range(ROUNDS_PER_CHECK):
             current = step(current)
         current = _freeze(current)
+        # Largest relative change over the whole block, an upper bound on its last round.
         change = (
             current.join(previous.withColumnRenamed("x", "old"), "node")
             .agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x")))

@@ -35,14 +35,18 @@ def approx_distinct_authors_per_day(posts: DataFrame, rsd: float = 0.01) -> Data
 
 
 def approx_distinct_words_per_hashtag(words: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Per hashtag: estimated distinct plain words in the posts that carry it."""
-    plain = (
-        words.where(~F.col("is_hashtag"))
-        .groupBy("post_id").agg(F.hll_sketch_agg("word", lg_k).alias("sketch"))
+    """Per hashtag: estimated distinct plain words in the posts that carry it.
+
+    One pass over the word rows: each post gets an HLL sketch of its plain
+    words and the set of its hashtags; sketches are then unioned per hashtag.
+    """
+    plain_word = F.when(~F.col("is_hashtag"), F.col("word"))
+    per_post = words.groupBy("post_id").agg(
+        F.hll_sketch_agg(plain_word, lg_k).alias("sketch"),
+        F.collect_set(F.when(F.col("is_hashtag"), F.col("word"))).alias("tags"),
     )
-    tags = words.where(F.col("is_hashtag")).select("post_id", F.col("word").alias("hashtag")).distinct()
     return (
-        tags.join(plain, "post_id", "left")
+        per_post.select(F.explode("tags").alias("hashtag"), "sketch")
         .groupBy("hashtag")
         .agg(F.hll_union_agg("sketch").alias("u"))
         .select(
