@@ -31,11 +31,10 @@ def shared_dir(spark: SparkSession) -> str:
 
 def enable_checkpoints(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` write to the shared folder and return it."""
-    path = shared_dir(spark)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(path)
-    return path
+        sc.setCheckpointDir(shared_dir(spark))
+    return shared_dir(spark)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
