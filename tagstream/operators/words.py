@@ -11,7 +11,7 @@ filter lets Catalyst duplicate it).  The whole path is one narrow stage:
 scan, filter, project, generate, filter.
 
 Two rule sets exist.  The default splits on any white space and drops empty
-words.  ``compat=True`` reproduces the original job's string handling: only
+words.  ``compat=True`` switches to the legacy string handling of the word records: only
 the first line of the rebuilt text, single-space splitting, empty words kept.
 """
 
@@ -71,7 +71,7 @@ def post_words(posts: DataFrame, stop_words: Iterable[str], extra: Iterable[str]
 
 
 def compat_line_words(text: Column, stop_words: Iterable[str]) -> Column:
-    """The original job's word list for one post, as an array expression.
+    """The compat word list for one post, as an array expression.
 
     Clean, split on single spaces, drop stop words, stem, join with spaces,
     keep the first line right-trimmed of spaces and split it on spaces.  A
@@ -90,7 +90,7 @@ def compat_line_words(text: Column, stop_words: Iterable[str]) -> Column:
 
 
 def post_words_compat(posts: DataFrame, stop_words: Iterable[str]) -> DataFrame:
-    """Matched post rows -> word rows under the original job's string rules."""
+    """Matched post rows -> word rows under the compat string rules."""
     words_arr = compat_line_words(F.col("effective_text"), stop_words)
     normalized = posts.select(*META_COLUMNS, words_arr.alias("stems"))
     words = _explode(normalized, F.col("stems"))

@@ -225,7 +225,7 @@ def write_word_backfill(spark: SparkSession, tables_dir: str, output: str,
 
 def word_stream_compat(spark: SparkSession, tables_dir: str, track: str = DEFAULT_TRACK,
                        stop_list: str = DEFAULT_LIST) -> DataFrame:
-    """Word rows under the original job's string rules (first line, single spaces)."""
+    """Word rows under the compat string rules (first line, single spaces, empty words kept)."""
     return Feed(spark, tables_dir, track=track, stop_list=stop_list).words_compat()
 
 
