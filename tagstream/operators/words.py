@@ -99,7 +99,7 @@ def post_words_compat(posts: DataFrame, stop_words: Iterable[str]) -> DataFrame:
 
 
 def words_for_posts(posts: DataFrame, stop_words: Iterable[str], compat: bool = False) -> DataFrame:
-    """Word rows of matched posts; ``compat`` switches to the original string rules."""
+    """Word rows of matched posts; ``compat`` switches to the compat string rules."""
     if compat:
         return post_words_compat(posts, stop_words)
     return post_words(posts, stop_words)
