@@ -3,7 +3,8 @@
 The table is Parquet partitioned by the post's UTC day and keyed by post id;
 it stores each row's ``received_at``.  Merging a batch:
 
-1. keeps each post id's newest delivery in the batch;
+1. keeps each post id's newest delivery in the batch, and reads only the
+   day partitions those posts fall in (partition pruning);
 2. finds which of those are at least as new as what the table holds
    (the winners);
 3. rebuilds only the day partitions that hold a winner's old rows or receive
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tagstream.functions.text import utc_day
+from tagstream.functions.text import parse_post_time, utc_day
 from tagstream.operators.posts import flatten_posts, track_filter
 from tagstream.operators.words import WORD_COLUMNS, post_words
 from tagstream.session import enable_checkpoints
@@ -53,6 +54,16 @@ def merge_words(spark: SparkSession, table: str, batch_raw: DataFrame, terms: li
     )
     existing = _read_table(spark, table)
     if existing is not None:
+        # A redelivery repeats its post's values, created_at included, so only
+        # the day partitions of this batch can hold rows it replaces.  The list
+        # of days is bounded by the batch's time span; the filter prunes the
+        # scan to those partitions.
+        days = [
+            r.day for r in latest.select(
+                _day_key(parse_post_time(F.col("created_at"))).alias("day")
+            ).distinct().collect()
+        ]
+        existing = existing.where(F.col("day").isin(days))
         held = (
             existing.join(latest.select(F.col("id").alias("post_id")), "post_id", "left_semi")
             .groupBy("post_id").agg(F.max("received_at").alias("held_at"))
@@ -73,10 +84,7 @@ def merge_words(spark: SparkSession, table: str, batch_raw: DataFrame, terms: li
     winner_ids = winners.select(F.col("id").alias("post_id"))
     old_rows = existing.join(winner_ids, "post_id", "left_semi")
     touched = old_rows.select("day").union(new_words.select("day")).distinct()
-    kept = (
-        existing.join(touched, "day", "left_semi")
-        .join(winner_ids, "post_id", "left_anti")
-    )
+    kept = existing.join(touched, "day", "left_semi").join(winner_ids, "post_id", "left_anti")
     # One empty marker row per touched day, so a day whose rows all went away
     # is still overwritten; readers skip rows without a post id.
     markers = touched.select(
