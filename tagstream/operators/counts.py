@@ -314,3 +314,31 @@ def label_consensus(labels: DataFrame) -> DataFrame:
         .otherwise(F.col("latest.label"))
     )
     return agg.select("post_id", label.cast("int").alias("label"), "n_labels", "positives", "agreed")
+
+
+def author_hashtag_affinity(posts: DataFrame, words: DataFrame, min_posts: int = 3) -> DataFrame:
+    """How much more often an author uses a hashtag than the matched stream does.
+
+    share = the author's distinct posts with the tag / the author's distinct
+    matched posts; stream_share = distinct posts with the tag / all distinct
+    matched posts; lift = share / stream_share.  Pairs with fewer than
+    ``min_posts`` posts are left out.
+    """
+    tags = words.where(F.col("is_hashtag")).select("post_id", "screen_name", F.col("word").alias("hashtag"))
+    per_pair = (
+        tags.groupBy("screen_name", "hashtag").agg(F.count_distinct("post_id").alias("posts"))
+        .where(F.col("posts") >= min_posts)
+    )
+    per_author = posts.groupBy("screen_name").agg(F.count_distinct("post_id").alias("author_posts"))
+    per_tag = tags.groupBy("hashtag").agg(F.count_distinct("post_id").alias("tag_posts"))
+    total = posts.select("post_id").distinct().count()
+    share = F.col("posts") / F.col("author_posts")
+    stream_share = F.col("tag_posts") / F.lit(float(max(total, 1)))
+    return (
+        per_pair.join(per_author, "screen_name").join(per_tag, "hashtag")
+        .select(
+            "screen_name", "hashtag", "posts", "author_posts",
+            share.alias("share"), stream_share.alias("stream_share"),
+            (share / stream_share).alias("lift"),
+        )
+    )

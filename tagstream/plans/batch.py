@@ -360,3 +360,9 @@ def write_landed_posts(lines: DataFrame, posts_output: str, quarantine_output: s
 def landed_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: lines read, accepted, rejected and with a bad time."""
     return landed.landed_file_audit(landed.parse_landed(tables.landed_lines(spark, tables_dir)))
+
+
+def author_hashtag_affinity(spark: SparkSession, tables_dir: str, min_posts: int = 3) -> DataFrame:
+    """Per author and hashtag: the author's share of posts with the tag against the stream's."""
+    feed = Feed(spark, tables_dir)
+    return counts.author_hashtag_affinity(feed.matched(), feed.words(), min_posts)

@@ -144,3 +144,24 @@ def test_similar_authors_match_numpy(spark, sf001):
         mine = sorted(got[a])
         assert [o for _, o, _ in mine] == [b for _, b in others]
         assert all(math.isclose(s, -e, rel_tol=1e-9) for (_, _, s), (e, _) in zip(mine, others))
+
+
+def test_author_hashtag_affinity_matches_brute_force(spark, sf001):
+    posts = batch.track_filter(spark, sf001).select("post_id", "screen_name").distinct().collect()
+    words = batch.word_backfill(spark, sf001).where("is_hashtag").select("post_id", "screen_name", "word").distinct().collect()
+    author_posts = collections.defaultdict(set)
+    for r in posts:
+        author_posts[r.screen_name].add(r.post_id)
+    total = len({r.post_id for r in posts})
+    pair_posts, tag_posts = collections.defaultdict(set), collections.defaultdict(set)
+    for r in words:
+        pair_posts[(r.screen_name, r.word)].add(r.post_id)
+        tag_posts[r.word].add(r.post_id)
+    expected = {}
+    for (a, h), ids in pair_posts.items():
+        if len(ids) >= 3:
+            share = len(ids) / len(author_posts[a])
+            expected[(a, h)] = share / (len(tag_posts[h]) / total)
+    got = {(r.screen_name, r.hashtag): r.lift for r in batch.author_hashtag_affinity(spark, sf001).collect()}
+    assert got.keys() == expected.keys()
+    assert all(math.isclose(got[k], expected[k], rel_tol=1e-12) for k in got)
