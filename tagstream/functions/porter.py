@@ -10,9 +10,12 @@ form of the widely used Snowball ``porter`` stemmer (not Porter2):
   or after a vowel is a consonant.  Every other character (digits, ``_``,
   ``#``, white space) is a consonant.
 
-The stemmer is one straight chain of ``regexp_replace`` calls, each naming its
-input once, so it stays JVM-side, needs no Python worker and works the same on
-batch and streaming DataFrames.  Patterns use Java regex features (lookaround,
+The stemmer is a series of array ``transform`` stages, one per step.  Each
+stage first tests the word with cheap byte comparisons (does it end in ``s``,
+``ed``, a Step 2-4 suffix ...) and runs its ``regexp_replace`` chain only when
+the step can apply; inside a stage every expression names its input once.  It
+stays JVM-side, needs no Python worker and works the same on batch and
+streaming DataFrames.  Patterns use Java regex features (lookaround,
 in-pattern back-references) and anchor with ``\\z`` so a trailing newline is
 part of the word.
 
@@ -78,54 +81,97 @@ def _mapped_step(w: Column, rules: list[tuple[str, str]]) -> Column:
     return F.regexp_replace(w, lookup, "$2")
 
 
-def porter_stem(word: Column) -> Column:
-    """Porter-stem one lower-case token; the result is a Column of the same type."""
+def _minimal_suffixes(suffixes) -> list[str]:
+    """Suffixes not ending in another listed suffix: ending in any listed one means ending in one of these."""
+    unique = set(suffixes)
+    return sorted(s for s in unique if not any(t != s and s.endswith(t) for t in unique))
+
+
+# A word can change in Steps 2 to 4 only if it ends in one of these.
+_STEP234_ENDINGS = _minimal_suffixes(
+    [s for s, _ in STEP2_RULES] + [s for s, _ in STEP3_RULES] + STEP4_SUFFIXES
+)
+
+
+def _ends_with_any(w: Column, endings) -> Column:
+    cond = None
+    for e in endings:
+        c = w.endswith(e)
+        cond = c if cond is None else (cond | c)
+    return cond
+
+
+def _mark_y(w: Column) -> Column:
+    """Consonant y (at the start, or after a vowel) becomes Y."""
+    r = F.regexp_replace
+    return F.when(w.contains("y"), r(r(w, "^y", "Y"), "([aeiouy])y", "$1Y")).otherwise(w)
+
+
+def _step1a(w: Column) -> Column:
+    """sses -> ss, ies -> i, ss -> ss, s -> (nothing)."""
+    return F.when(w.endswith("s"), F.regexp_replace(w, "(?:(ss|i)es|(^|[^s])s)\\z", "$1$2")).otherwise(w)
+
+
+def _step1b(w: Column) -> Column:
+    """(m > 0) eed -> ee; (stem has a vowel) ed, ing -> (nothing), then repair."""
     r = F.regexp_replace
-    w = word
-    # Consonant y: at the start, or after a vowel.
-    w = r(w, "^y", "Y")
-    w = r(w, "([aeiouy])y", "$1Y")
-
-    # Step 1a: sses -> ss, ies -> i, ss -> ss, s -> (nothing).
-    w = r(w, "(?:(ss|i)es|(^|[^s])s)\\z", "$1$2")
-
-    # Step 1b: (m > 0) eed -> ee; (stem has a vowel) ed, ing -> (nothing), then repair.
-    w = r(w, f"(?s)^(.*{_M1}.*)eed\\z", "$1ee")
-    w = r(w, f"(?s)^(.*{_V}.*)(?:(?<!e)ed|ing)\\z", f"$1{_MARK}")
-    w = r(w, f"(at|bl|iz){_MARK}\\z", "$1e")
-    w = r(w, f"([bdfgmnprt])\\1{_MARK}\\z", "$1")
-    w = r(w, f"^({_C}+{_V}[^aeiouywxY]){_MARK}\\z", "$1e")
-    w = F.translate(w, _MARK, "")
-
-    # Step 1c: (stem has a vowel) y -> i.
-    w = r(w, f"(?s)^(.*{_V}.*)[yY]\\z", "$1i")
-
-    # Steps 2 and 3: mapped suffixes under m > 0.
-    w = _mapped_step(w, STEP2_RULES)
-    w = _mapped_step(w, STEP3_RULES)
-
-    # Step 4: (m > 1) remove the longest suffix; "ion" only after s or t.
+    x = r(w, f"(?s)^(.*{_M1}.*)eed\\z", "$1ee")
+    x = r(x, f"(?s)^(.*{_V}.*)(?:(?<!e)ed|ing)\\z", f"$1{_MARK}")
+    x = r(x, f"(at|bl|iz){_MARK}\\z", "$1e")
+    x = r(x, f"([bdfgmnprt])\\1{_MARK}\\z", "$1")
+    x = r(x, f"^({_C}+{_V}[^aeiouywxY]){_MARK}\\z", "$1e")
+    x = F.translate(x, _MARK, "")
+    return F.when(w.endswith("ed") | w.endswith("ing"), x).otherwise(w)
+
+
+def _step1c(w: Column) -> Column:
+    """(stem has a vowel) y -> i."""
+    x = F.regexp_replace(w, f"(?s)^(.*{_V}.*)[yY]\\z", "$1i")
+    return F.when(w.endswith("y") | w.endswith("Y"), x).otherwise(w)
+
+
+def _steps234(w: Column) -> Column:
+    """Steps 2 and 3 (mapped suffixes, m > 0) and Step 4 (m > 1 removals)."""
+    x = _mapped_step(w, STEP2_RULES)
+    x = _mapped_step(x, STEP3_RULES)
     alternatives = "|".join(STEP4_SUFFIXES)
     removable = "|".join(s for s in STEP4_SUFFIXES if s != "ion")
-    w = r(
-        w,
+    x = F.regexp_replace(
+        x,
         f"(?s)^(?=(.*?)({alternatives})\\z)(?=.*{_M2}.*\\2\\z)\\1(?:{removable}|(?<=[st])ion)\\z",
         "$1",
     )
+    return F.when(_ends_with_any(w, _STEP234_ENDINGS), x).otherwise(w)
+
 
-    # Step 5a: e -> (nothing) when m > 1, or when m = 1 and the stem is not *cvc.
-    w = r(
+def _step5a(w: Column) -> Column:
+    """e -> (nothing) when m > 1, or when m = 1 and the stem is not *cvc."""
+    x = F.regexp_replace(
         w,
         f"(?s)^(?:(?=.*{_M2}.*e\\z)|(?=.*{_M1}.*e\\z)(?!.*{_C}{_V}[^aeiouywxY]e\\z))(.*)e\\z",
         "$1",
     )
+    return F.when(w.endswith("e"), x).otherwise(w)
 
-    # Step 5b: (m > 1) ll -> l.
-    w = r(w, f"(?s)^(?=.*ll\\z)(.*{_M2}.*)l\\z", "$1")
 
-    return F.translate(w, "Y", "y")
+def _step5b(w: Column) -> Column:
+    """(m > 1) ll -> l; then consonant Y goes back to y."""
+    x = F.regexp_replace(w, f"(?s)^(.*{_M2}.*)l\\z", "$1")
+    return F.translate(F.when(w.endswith("ll"), x).otherwise(w), "Y", "y")
+
+
+# Each stage is its own array transform, so the guard of a stage tests a value
+# computed once by the stage before, and most words skip most regexes.
+_STAGES = [_mark_y, _step1a, _step1b, _step1c, _steps234, _step5a, _step5b]
 
 
 def stem_tokens(tokens: Column) -> Column:
-    """Stem every element of an array of tokens, keeping length and order."""
-    return F.transform(tokens, porter_stem)
+    """Porter-stem every element of an array of lower-case tokens, keeping length and order."""
+    for stage in _STAGES:
+        tokens = F.transform(tokens, stage)
+    return tokens
+
+
+def porter_stem(word: Column) -> Column:
+    """Porter-stem one lower-case token."""
+    return F.element_at(stem_tokens(F.array(word)), 1)

@@ -75,5 +75,17 @@ def term_pattern(normalized_terms: list[str]) -> str:
 
 
 def matches_terms(text: Column, normalized_terms: list[str]) -> Column:
-    """True when the text mentions any term; null text gives null (never kept)."""
-    return F.lower(text).rlike(term_pattern(normalized_terms))
+    """True when the text mentions any term; null text gives null (never kept).
+
+    A plain substring test runs first, so the regular expression (which checks
+    the word edges) only runs on texts that contain some term at all.
+    """
+    lowered = F.lower(text)
+    terms = sorted({t for t in normalized_terms if t})
+    if not terms:
+        return lowered.rlike(term_pattern(terms))
+    contains_any = None
+    for t in terms:
+        c = lowered.contains(t)
+        contains_any = c if contains_any is None else (contains_any | c)
+    return contains_any & lowered.rlike(term_pattern(terms))

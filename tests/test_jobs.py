@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tagstream.functions.porter import _STAGES
 from tagstream.plans import batch, models
 from tagstream.sources.stoplist import UnknownStopList
 
@@ -18,8 +19,8 @@ def test_word_plan_is_one_narrow_jvm_stage(spark, sf001):
     plan = words._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
     optimized = words._jdf.queryExecution().optimizedPlan().toString()
-    # One copy of the stemmer: a single array transform feeds a single explode.
-    assert optimized.count("transform(") == 1
+    # One copy of the stemmer: one transform per stemming stage feeds a single explode.
+    assert optimized.count("transform(") == len(_STAGES)
     assert optimized.count("posexplode") == 1
     assert "Exchange hashpartitioning" not in plan
     scan = words.select("word")._jdf.queryExecution().executedPlan().toString()
