@@ -40,8 +40,10 @@ def stop_list_load(stop_words: DataFrame, list_name: str = DEFAULT_LIST) -> Data
 
 def stop_word_set(stop_words: DataFrame, list_name: str = DEFAULT_LIST) -> list[str]:
     """The distinct words of a list, for building a literal set expression."""
-    words = stop_list_load(stop_words, list_name).select("word")
+    words = stop_words.where(F.col("list_name") == F.lit(list_name)).select("word").distinct()
     rows = words.limit(MAX_STOP_WORDS + 1).collect()
+    if not rows:
+        raise UnknownStopList(f"stop list {list_name!r} does not exist")
     if len(rows) > MAX_STOP_WORDS:
         raise ValueError(f"stop list {list_name!r} has more than {MAX_STOP_WORDS} words")
     return sorted(r.word for r in rows)
