@@ -166,3 +166,18 @@ def test_author_hashtag_affinity_matches_brute_force(spark, sf001):
     got = {(r.screen_name, r.hashtag): r.lift for r in batch.author_hashtag_affinity(spark, sf001).collect()}
     assert got.keys() == expected.keys()
     assert all(math.isclose(got[k], expected[k], rel_tol=1e-12) for k in got)
+
+
+def test_near_duplicate_groups_on_made_up_sets(spark):
+    from tagstream.operators.similarity import near_duplicate_groups
+
+    # Made-up word sets: 1-3 are near copies, 4-6 share little with anything.
+    base = [f"w{i}" for i in range(12)]
+    items = [
+        (1, base), (2, list(base)), (3, base[:11] + ["other"]),
+        (4, [f"a{i}" for i in range(12)]), (5, [f"b{i}" for i in range(12)]),
+        (6, base[:3] + [f"c{i}" for i in range(9)]),
+    ]
+    df = spark.createDataFrame(items, "item bigint, words array<string>")
+    got = {r.item: (r.group_id, r.group_size) for r in near_duplicate_groups(df).collect()}
+    assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3)}
