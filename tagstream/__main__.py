@@ -4,7 +4,7 @@
     python -m tagstream normalize-posts --tables DIR --output DIR [--track T] [--stop-list L]
     python -m tagstream landed-ingest   --tables DIR --output DIR --quarantine DIR
     python -m tagstream word-stream     --tables DIR --landing DIR --output DIR --checkpoint DIR
-                                        [--trigger-seconds N] [--backfill] [--compat]
+                                        [--stop-file FILE] [--trigger-seconds N] [--backfill] [--compat]
 
 The Spark session comes from the usual spark-submit configuration; jobs that
 checkpoint use the folder named by spark.checkpoint.dir.
@@ -45,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--track", default=DEFAULT_TRACK)
     stream.add_argument("--stop-list", default=DEFAULT_LIST)
+    stream.add_argument("--stop-file", default=None, help="a stop-list text file instead of a listed table")
     stream.add_argument("--trigger-seconds", type=int, default=30)
     stream.add_argument("--backfill", action="store_true")
     stream.add_argument("--compat", action="store_true")
@@ -61,7 +62,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "landed-ingest":
         batch.write_landed_posts(tables.landed_lines(spark, args.tables), args.output, args.quarantine)
     elif args.job == "word-stream":
-        feed = Feed(spark, args.tables, track=args.track, stop_list=args.stop_list)
+        feed = Feed(spark, args.tables, track=args.track, stop_list=args.stop_list, stop_file=args.stop_file)
         paths = WordStreamPaths(
             landing=args.landing,
             records=posixpath.join(args.output, "records"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagstream.operators.posts import flatten_posts, track_filter
 from tagstream.operators.words import normalize_posts, post_words, words_for_posts
 from tagstream.sources import tables
-from tagstream.sources.stoplist import DEFAULT_LIST, stop_word_set
+from tagstream.sources.stoplist import DEFAULT_LIST, read_stop_list_file, stop_word_set
 from tagstream.sources.terms import DEFAULT_TRACK, Term, load_terms
 
 
@@ -31,11 +31,12 @@ def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
 
 class Feed:
     def __init__(self, spark: SparkSession, tables_dir: str, track: str = DEFAULT_TRACK,
-                 stop_list: str = DEFAULT_LIST):
+                 stop_list: str = DEFAULT_LIST, stop_file: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.track = track
         self.stop_list = stop_list
+        self.stop_file = stop_file
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -51,6 +52,8 @@ class Feed:
 
     @cached_property
     def stops(self) -> list[str]:
+        if self.stop_file:
+            return stop_word_set(read_stop_list_file(self.spark, self.stop_file), "file")
         return stop_word_set(tables.stop_words(self.spark, self.tables_dir), self.stop_list)
 
     def posts(self, keep: tuple[str, ...] = ()) -> DataFrame:

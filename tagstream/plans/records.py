@@ -5,7 +5,6 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagstream.functions.records import cut_records, format_records, records_as_text
 from tagstream.plans.feed import Feed

@@ -8,7 +8,8 @@ configuration, and their size is checked before they reach the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_LIST = "default"
@@ -47,3 +48,29 @@ def stop_word_set(stop_words: DataFrame, list_name: str = DEFAULT_LIST) -> list[
     if len(rows) > MAX_STOP_WORDS:
         raise ValueError(f"stop list {list_name!r} has more than {MAX_STOP_WORDS} words")
     return sorted(r.word for r in rows)
+
+
+def read_stop_list_file(spark: SparkSession, path: str, list_name: str = "file") -> DataFrame:
+    """A stop-list text file as ``(list_name, line_no, word)`` rows, lines exactly as written.
+
+    A missing file raises.  Stop-list files are small configuration files, so
+    each is read whole and cut into numbered lines.
+    """
+    files = spark.read.text(path, wholetext=True)
+    body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
+        F.col("value")
+    )
+    lines = files.where(F.col("value") != "").select(F.posexplode(F.split(body, "\n")).alias("pos", "word"))
+    return lines.select(
+        F.lit(list_name).alias("list_name"), (F.col("pos") + 1).cast("int").alias("line_no"), "word"
+    )
+
+
+def spark_english_stop_words(count: int = 127) -> list[str]:
+    """The first ``count`` words of Spark ML's built-in English stop list.
+
+    Its first 127 entries are the classic English list the word jobs were
+    designed with; the full list adds 'cannot', 'could', 'ought', 'would' and
+    forms with apostrophes, which cleaned text never contains.
+    """
+    return list(StopWordsRemover.loadDefaultStopWords("english"))[:count]

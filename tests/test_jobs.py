@@ -181,3 +181,23 @@ def test_near_duplicate_groups_on_made_up_sets(spark):
     df = spark.createDataFrame(items, "item bigint, words array<string>")
     got = {r.item: (r.group_id, r.group_size) for r in near_duplicate_groups(df).collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3)}
+
+
+def test_stop_list_file_and_spark_default(spark, tmp_dir):
+    import os
+
+    from pyspark.errors import AnalysisException
+
+    from tagstream.sources.stoplist import read_stop_list_file, spark_english_stop_words, stop_word_set
+
+    path = os.path.join(tmp_dir, "stops.txt")
+    with open(path, "w") as fh:
+        fh.write("the\n The\n\nAND\nthe\n")
+    rows = [(r.line_no, r.word) for r in read_stop_list_file(spark, path).orderBy("line_no").collect()]
+    assert rows == [(1, "the"), (2, " The"), (3, ""), (4, "AND"), (5, "the")]
+    assert stop_word_set(read_stop_list_file(spark, path), "file") == ["", " The", "AND", "the"]
+    with pytest.raises(AnalysisException):
+        read_stop_list_file(spark, os.path.join(tmp_dir, "missing.txt")).collect()
+    english = spark_english_stop_words()
+    assert len(english) == 127 and english[0] == "i" and "the" in english
+    assert not {"would", "could", "cannot", "ought"} & set(english)
