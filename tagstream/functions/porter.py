@@ -31,6 +31,7 @@ Conventions inside the chain:
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -172,6 +173,25 @@ def stem_tokens(tokens: Column) -> Column:
     return tokens
 
 
+TOKENS_COLUMN = "_tokens"
+_STEMMER_BY_CONTEXT: dict[str, Column] = {}
+
+
+def stem_tokens_column() -> Column:
+    """``stem_tokens`` of the column named ``TOKENS_COLUMN``, built once per Spark application.
+
+    The staged stemmer takes hundreds of calls to the JVM to build; jobs that
+    first project their tokens into ``TOKENS_COLUMN`` reuse one Column.
+    """
+    app = SparkContext.getOrCreate().applicationId
+    column = _STEMMER_BY_CONTEXT.get(app)
+    if column is None:
+        column = stem_tokens(F.col(TOKENS_COLUMN))
+        _STEMMER_BY_CONTEXT.clear()
+        _STEMMER_BY_CONTEXT[app] = column
+    return column
+
+
 def porter_stem(word: Column) -> Column:
     """Porter-stem one lower-case token."""
     return F.element_at(stem_tokens(F.array(word)), 1)

@@ -22,19 +22,25 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.functions.porter import stem_tokens
+from tagstream.functions.porter import TOKENS_COLUMN, stem_tokens, stem_tokens_column
 from tagstream.functions.text import (
-    clean_text, is_hashtag, normalize_text_tokens, remove_stopwords, split_single_space,
+    clean_text, is_hashtag, remove_stopwords, split_single_space, tokenize,
 )
 
 WORD_COLUMNS = ["post_id", "screen_name", "created_at", "kind", "pos", "word", "is_hashtag"]
 META_COLUMNS = ["post_id", "screen_name", "created_at", "kind"]
 
 
+def _with_stems(posts: DataFrame, stop_words: Iterable[str], keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``stems``: clean, tokenize, drop stop words, stem."""
+    tokens = remove_stopwords(tokenize(clean_text(F.col("effective_text"))), list(stop_words))
+    staged = posts.select(*keep, tokens.alias(TOKENS_COLUMN))
+    return staged.select(*keep, stem_tokens_column().alias("stems"))
+
+
 def normalize_posts(posts: DataFrame, stop_words: Iterable[str]) -> DataFrame:
     """One row per post row: its metadata and ``stems`` of the effective text."""
-    stems = normalize_text_tokens(F.col("effective_text"), list(stop_words))
-    return posts.select(*META_COLUMNS, stems.alias("stems"))
+    return _with_stems(posts, stop_words, META_COLUMNS)
 
 
 def normalized_text(normalized: DataFrame) -> DataFrame:
@@ -65,8 +71,7 @@ def explode_words(normalized: DataFrame, extra: Iterable[str] = ()) -> DataFrame
 def post_words(posts: DataFrame, stop_words: Iterable[str], extra: Iterable[str] = ()) -> DataFrame:
     """Matched post rows -> word rows under the default rules, in one narrow stage."""
     extra = list(extra)
-    stems = normalize_text_tokens(F.col("effective_text"), list(stop_words))
-    normalized = posts.select(*META_COLUMNS, *extra, stems.alias("stems"))
+    normalized = _with_stems(posts, stop_words, META_COLUMNS + extra)
     return explode_words(normalized, extra)
 
 
