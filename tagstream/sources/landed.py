@@ -6,14 +6,14 @@ null, quoted or fractional id are rejected with a reason.  A bad
 ``created_at`` does not reject a line; the time is just null.
 
 Files can be read as a batch (``read_landed_files``) or as a stream
-(``stream_landed_files``).  Both read each file whole and cut it into
-numbered lines, because line numbers are part of the quarantine record;
-landed files are small micro-batch files, so a file is a bounded unit.
+(``stream_landed_files``).  Lines are read with the splittable text reader and
+numbered per file from their split and their order inside it, because line
+numbers are part of the quarantine record.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagstream.functions.text import parse_post_time, post_kind
@@ -87,27 +87,45 @@ def landed_file_audit(parsed: DataFrame) -> DataFrame:
     )
 
 
-def numbered_lines(files: DataFrame) -> DataFrame:
-    """``files(file_name, value)`` with whole file texts -> one row per line, 1-based.
+def read_lines(reader) -> DataFrame:
+    """Line rows of text files with where each came from: file, split start, read order."""
+    return reader.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line"),
+    )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``(file_name, block_start, line)`` rows in read order -> ``(file_name, line_no, line)``.
 
-    A final newline ends the last line; it does not start an empty one.
+    A split's lines arrive in file order, so a line's number is its position in
+    its split plus the lines of the file's earlier splits.  Each window covers
+    one split (bounded by the reader's split size) or one file's list of
+    splits, never a whole large file.
     """
-    body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
-        F.col("value")
+    ordered = lines.withColumn("seq", F.monotonically_increasing_id())
+    in_split = Window.partitionBy("file_name", "block_start").orderBy("seq")
+    positioned = ordered.withColumn("pos", F.row_number().over(in_split))
+    sizes = positioned.groupBy("file_name", "block_start").agg(F.max("pos").alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    return positioned.join(offsets, ["file_name", "block_start"]).select(
+        "file_name", (F.col("offset") + F.col("pos")).cast("bigint").alias("line_no"), "line"
     )
-    return files.where(F.col("value") != "").select(
-        "file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
-    files = spark.read.text(path, wholetext=True)
-    return numbered_lines(files.select(F.col("_metadata.file_path").alias("file_name"), "value"))
+    """Landed JSON-lines files as numbered lines (batch)."""
+    return number_lines(read_lines(spark.read.text(path)))
 
 
 def stream_landed_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed JSON-lines files as a stream of ``(file_name, block_start, line)`` rows.
+
+    Each micro-batch holds whole files; number them with ``number_lines``.
+    """
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(path, wholetext=True)
-    return numbered_lines(files.select(F.col("_metadata.file_path").alias("file_name"), "value"))
+    return read_lines(reader.text(path))

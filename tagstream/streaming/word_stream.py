@@ -58,7 +58,7 @@ def start_word_stream(spark: SparkSession, paths: WordStreamPaths, terms: list[T
         if not stamp:
             return
         batch_ms = int(stamp[0].batch_ms)
-        parsed = landed.parse_landed(batch.drop("batch_ms")).persist()
+        parsed = landed.parse_landed(landed.number_lines(batch.drop("batch_ms"))).persist()
         try:
             words = word_batch(parsed, terms, stop_words, compat).persist()
             try:
