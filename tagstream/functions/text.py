@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tagstream.functions.porter import stem_tokens
 
 # White space as Java's \s defines it: space, tab, newline, vertical tab, form feed, return.
-WHITESPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 NON_WHITESPACE_RUN = "[^ \\t\\n\\x0B\\f\\r]+"
 
 # Characters that survive cleaning: ASCII letters, digits, '_', '#' and white space.

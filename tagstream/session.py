@@ -40,7 +40,3 @@ def enable_checkpoints(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run of a job."""
     return posixpath.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def session_time_zone(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone", "UTC")

@@ -26,8 +26,6 @@ LANDED_POST_SCHEMA = (
     "user struct<screen_name: string>, retweeted_status struct<text: string>"
 )
 
-LANDED_LINE_SCHEMA = "file_name string, line_no bigint, line string"
-
 
 def table_path(tables_dir: str, name: str) -> str:
     return posixpath.join(tables_dir, f"{name}.parquet")
