@@ -201,3 +201,27 @@ def test_stop_list_file_and_spark_default(spark, tmp_dir):
     english = spark_english_stop_words()
     assert len(english) == 127 and english[0] == "i" and "the" in english
     assert not {"would", "could", "cannot", "ought"} & set(english)
+
+
+def test_repost_rank_is_the_fixed_point(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/raw_posts.parquet").where("retweeted_status.user.id is not null")
+    edges = collections.defaultdict(set)
+    for r in raw.select(F.col("user.id").alias("a"), F.col("retweeted_status.user.id").alias("b"), "id").collect():
+        edges[(r.a, r.b)].add(r.id)
+    nodes = sorted({n for e in edges for n in e})
+    idx = {v: i for i, v in enumerate(nodes)}
+    n = len(nodes)
+    w = np.zeros((n, n))
+    for (a, b), ids in edges.items():
+        w[idx[b], idx[a]] = len(ids)
+    out = w.sum(axis=0)
+    dangling = out == 0
+    p = np.divide(w, out, out=np.zeros_like(w), where=out > 0)
+    r = np.full(n, 1.0 / n)
+    for _ in range(3000):
+        r = 0.15 / n + 0.85 * (p @ r + r[dangling].sum() / n)
+    got = {row.user_id: row.rank for row in batch.repost_author_rank(spark, sf001).collect()}
+    assert set(got) == set(nodes)
+    assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-9)
+    for v, i in idx.items():
+        assert math.isclose(got[v], r[i], rel_tol=1e-6)
