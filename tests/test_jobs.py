@@ -225,3 +225,19 @@ def test_repost_rank_is_the_fixed_point(spark, sf001):
     assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-9)
     for v, i in idx.items():
         assert math.isclose(got[v], r[i], rel_tol=1e-6)
+
+
+def test_sentiment_shift_on_made_up_days(spark):
+    import datetime as dt
+
+    from tagstream.operators.models import sentiment_shift
+
+    d = dt.date(2026, 3, 1)
+    rows = [(d, "a", 4, 1, 0.25), (d + dt.timedelta(days=1), "a", 2, 2, 1.0),
+            (d + dt.timedelta(days=3), "a", 1, 0, 0.0), (d + dt.timedelta(days=1), "b", 1, 1, 1.0)]
+    daily = spark.createDataFrame(rows, "day date, hashtag string, posts bigint, positives bigint, share double")
+    got = {(r.day, r.hashtag): (r.previous_share, r.shift) for r in sentiment_shift(daily).collect()}
+    assert got == {
+        (d, "a"): (None, None), (d + dt.timedelta(days=1), "a"): (0.25, 0.75),
+        (d + dt.timedelta(days=3), "a"): (None, None), (d + dt.timedelta(days=1), "b"): (None, None),
+    }
