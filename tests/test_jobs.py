@@ -191,6 +191,7 @@ def test_stop_list_file_and_spark_default(spark, tmp_dir):
     from tagstream.sources.stoplist import read_stop_list_file, spark_english_stop_words, stop_word_set
 
     path = os.path.join(tmp_dir, "stops.txt")
+    # A made-up stop-list file with untrimmed, upper-case, empty and repeated lines.
     with open(path, "w") as fh:
         fh.write("the\n The\n\nAND\nthe\n")
     rows = [(r.line_no, r.word) for r in read_stop_list_file(spark, path).orderBy("line_no").collect()]
@@ -233,6 +234,7 @@ def test_sentiment_shift_on_made_up_days(spark):
     from tagstream.operators.models import sentiment_shift
 
     d = dt.date(2026, 3, 1)
+    # Made-up daily shares for two hashtags.
     rows = [(d, "a", 4, 1, 0.25), (d + dt.timedelta(days=1), "a", 2, 2, 1.0),
             (d + dt.timedelta(days=3), "a", 1, 0, 0.0), (d + dt.timedelta(days=1), "b", 1, 1, 1.0)]
     daily = spark.createDataFrame(rows, "day date, hashtag string, posts bigint, positives bigint, share double")

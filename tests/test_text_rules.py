@@ -68,6 +68,7 @@ def W(*ws):
     """Expected words; a trailing '*' marks a hashtag."""
     return [(w.rstrip("*"), w.endswith("*")) for w in ws]
 
+# Made-up post texts covering each text rule: (text, compat words, default words).
 CASES = [
     ("The cats deleted #Spark", W("cat", "delet", "spark*"), W("cat", "delet", "spark*")),
     ("cats cats the cats", W("cat", "cat", "cat"), W("cat", "cat", "cat")),
@@ -131,6 +132,7 @@ def test_term_matching(spark, text, kept):
 
 
 def test_record_bytes(spark):
+    # Made-up word rows; the first two are the golden record example.
     rows = [("cat", "User_1", dt.datetime(2024, 1, 1, 0, 0, 7), 1152921504606846977, "isTweet", False),
             ("spark", "User_1", dt.datetime(2024, 1, 1, 0, 0, 7), 1152921504606846977, "isTweet", True),
             (None, None, None, None, None, False)]
