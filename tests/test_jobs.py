@@ -243,3 +243,20 @@ def test_sentiment_shift_on_made_up_days(spark):
         (d, "a"): (None, None), (d + dt.timedelta(days=1), "a"): (0.25, 0.75),
         (d + dt.timedelta(days=3), "a"): (None, None), (d + dt.timedelta(days=1), "b"): (None, None),
     }
+
+
+@pytest.mark.parametrize("name", ["hourly_post_volume", "daily_active_authors", "format_record",
+                                  "hashtag_spikes", "word_first_seen", "post_length_quantiles"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf001, name):
+    def rows():
+        return sorted(map(tuple, getattr(batch, name)(spark, sf001).collect()), key=repr)
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        in_utc = rows()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        elsewhere = rows()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert in_utc == elsewhere
