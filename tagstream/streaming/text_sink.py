@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Bounds each written file, so a reader can take a file whole.
-MAX_RECORDS_PER_FILE = 200_000
+MAX_RECORDS_PER_FILE = 20_000
 
 
 def write_text_batch(records: DataFrame, location: str, batch_ms: int | None = None) -> int | None:
