@@ -2,7 +2,7 @@
 
     python -m tagstream word-backfill   --tables DIR --output DIR [--track T] [--stop-list L]
     python -m tagstream normalize-posts --tables DIR --output DIR [--track T] [--stop-list L]
-    python -m tagstream landed-ingest   --tables DIR --output DIR --quarantine DIR
+    python -m tagstream landed-ingest   (--tables DIR | --landing DIR) --output DIR --quarantine DIR
     python -m tagstream word-stream     --tables DIR --landing DIR --output DIR --checkpoint DIR
                                         [--stop-file FILE] [--trigger-seconds N] [--backfill] [--compat]
 
@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 
 from tagstream.plans import batch
 from tagstream.plans.feed import Feed
-from tagstream.sources import tables
+from tagstream.sources import landed, tables
 from tagstream.sources.stoplist import DEFAULT_LIST
 from tagstream.sources.terms import DEFAULT_TRACK
 from tagstream.streaming.word_stream import WordStreamPaths, start_word_stream
@@ -35,7 +35,9 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--track", default=DEFAULT_TRACK)
         job.add_argument("--stop-list", default=DEFAULT_LIST)
     ingest = jobs.add_parser("landed-ingest")
-    ingest.add_argument("--tables", required=True)
+    source = ingest.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder with the landed_lines table")
+    source.add_argument("--landing", help="folder of landed JSON-lines files")
     ingest.add_argument("--output", required=True)
     ingest.add_argument("--quarantine", required=True)
     stream = jobs.add_parser("word-stream")
@@ -60,7 +62,11 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "normalize-posts":
         batch.write_normalized_posts(spark, args.tables, args.output, args.track, args.stop_list)
     elif args.job == "landed-ingest":
-        batch.write_landed_posts(tables.landed_lines(spark, args.tables), args.output, args.quarantine)
+        if args.landing:
+            lines = landed.read_landed_files(spark, args.landing)
+        else:
+            lines = tables.landed_lines(spark, args.tables)
+        batch.write_landed_posts(lines, args.output, args.quarantine)
     elif args.job == "word-stream":
         feed = Feed(spark, args.tables, track=args.track, stop_list=args.stop_list, stop_file=args.stop_file)
         paths = WordStreamPaths(
