@@ -87,32 +87,49 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
     return x.select("node", (F.col("x") / F.lit(float(total))).alias("rank"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _star_digest(links: DataFrame) -> tuple:
+    """A fingerprint of a set of links that changes when any link does."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def _to_smallest(links: DataFrame) -> DataFrame:
+    """Replace each link ``a > b`` by links to the smallest node that ``a`` is linked to."""
+    lowest = links.groupBy("a").agg(F.min("b").alias("low"))
+    joined = links.join(lowest, "a")
+    return joined.select("a", F.col("low").alias("b")).union(
+        joined.where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))).distinct()
+
+
+def _hook_larger(links: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node in its neighbourhood."""
+    lowest = links.groupBy("a").agg(F.min("b").alias("low"))
+    return (
+        links.select(F.col("b").alias("a"), F.col("a").alias("larger")).join(lowest, "a", "left")
+        .select(F.col("larger").alias("a"), F.coalesce("low", "a").alias("b")).distinct()
+    )
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
-    ``nodes(node)``, undirected ``edges(a, b)``.  Each round every node takes
-    the smallest label among itself and its neighbours; it stops when no label
-    changes.  Returns ``(node, component)``.
+    ``nodes(node)``, undirected ``edges(a, b)``.  Two steps alternate until the
+    links no longer change: every node's larger neighbours are linked to the
+    smallest node around it, then its smaller ones are.  Each round shortens
+    long chains by a factor, so the number of rounds grows with the logarithm
+    of a component's length, and it always ends in one star per component.
+    Returns ``(node, component)``.
     """
     enable_checkpoints(nodes.sparkSession)
-    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = _freeze(both.distinct().repartition("a"))
-    labels = _freeze(nodes.select("node", F.col("node").alias("label")).distinct())
-    for _ in range(max_rounds):
-        offers = (
-            both.join(labels, both.b == labels.node)
-            .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("offer"))
-        )
-        updated = _freeze(
-            labels.join(offers, "node", "left").select(
-                "node",
-                F.when(F.col("offer").isNotNull() & (F.col("offer") < F.col("label")), F.col("offer"))
-                .otherwise(F.col("label")).alias("label"),
-                (F.col("offer").isNotNull() & (F.col("offer") < F.col("label"))).alias("changed"),
-            )
-        )
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.drop("changed")
-        if changed == 0:
+    links = _freeze(edges.where("a != b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before = _star_digest(links)
+    while before[0]:
+        links = _freeze(_to_smallest(_hook_larger(links)))
+        after = _star_digest(links)
+        if after == before:
             break
-    return labels.withColumnRenamed("label", "component")
+        before = after
+    return (
+        nodes.select("node").distinct().join(links.select(F.col("a").alias("node"), "b"), "node", "left")
+        .select("node", F.coalesce("b", "node").alias("component"))
+    )
