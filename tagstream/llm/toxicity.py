@@ -84,7 +84,7 @@ def _adam(parameters: list[np.ndarray], rate: float):
 
 
 def fit(texts: list[str], toxic: list[int], rounds: int = 40, seed: int = 0) -> ToxicityModel:
-    """Train on labelled texts; every fourth is kept aside to turn margins into probabilities.
+    """Train on labelled texts; a quarter is kept aside to turn margins into probabilities.
 
     With labels of one class only, or none, every text scores that class's
     share (0 without labels).
@@ -92,7 +92,8 @@ def fit(texts: list[str], toxic: list[int], rounds: int = 40, seed: int = 0) ->
     split = [t.lower().split() for t in texts]
     labels = np.array([y for y, words in zip(toxic, split) if words], np.int64)
     split = [words for words in split if words]
-    aside = np.arange(len(split)) % 4 == 3
+    rng = np.random.default_rng(seed)
+    aside = rng.random(len(split)) < 0.25
     if len(set(labels[~aside].tolist())) < 2:
         share = float(np.clip(labels.mean(), 1e-6, 1 - 1e-6)) if len(labels) else 1e-6
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0, 0.0, float(np.log(share / (1 - share))))
@@ -117,7 +118,6 @@ def fit(texts: list[str], toxic: list[int], rounds: int = 40, seed: int = 0) ->
                                          + tokens) % len(vocabulary), minlength=len(vocabulary))
     telling = np.bincount(bucket, in_documents[owner], BUCKETS)[:, None] >= RAREST_SHARE * len(split)
 
-    rng = np.random.default_rng(seed)
     vectors = np.zeros((BUCKETS, DIMENSIONS), np.float32)
     layer = rng.normal(0, 1, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
@@ -176,10 +176,10 @@ class _WordPulls(dict):
         self.update(zip(new, (sums / np.maximum(1, np.bincount(owner, minlength=len(new)))).tolist()))
 
     def worst(self, text: str | None) -> float:
-        """The margin of a text's worst passage; a text without words has the bias alone."""
+        """The margin of a text's worst passage; a text without words is as harmless as can be."""
         words = (text or "").lower().split()
         if not words:
-            return self.model.bias
+            return -1e9
         self.learn(set(words))
         starts = passages(len(words))
         pulls = np.fromiter(map(self.__getitem__, words), np.float64, len(words))
@@ -208,8 +208,8 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, usable: Column | None = No
 def toxicity(docs: DataFrame, model: ToxicityModel) -> Column:
     """The score of each whole text of ``docs(text)``, from 0 to 1.
 
-    Null and empty texts score as texts without a single telling n-gram;
-    repeated rows score alike.
+    Null and empty texts score 0, or the toxic share where there was nothing to
+    learn from; repeated rows score alike.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
