@@ -1,6 +1,6 @@
 """Iterative graph algorithms on DataFrames: PageRank and connected components.
 
-Edges stay a DataFrame partitioned by source and cached; each round joins the
+Edges stay a DataFrame in the checkpoint folder; each round joins the
 current node values to the edges and aggregates the messages by target with
 map-side combine.  Node values are checkpointed to the shared checkpoint
 folder every few rounds, so the plan never grows without bound and a lost
@@ -22,8 +22,7 @@ def _freeze(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
-             max_rounds: int = 600) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8) -> DataFrame:
     """Weighted PageRank of a directed graph ``edges(src, dst, weight)``.
 
     Nodes are the ends of the edges.  Rank leaving a node is split by edge
@@ -46,13 +45,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
         edges.join(out_w, "src")
         .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
     )
-    norm = _freeze(norm.repartition("src"))
+    norm = _freeze(norm)
     nodes = _freeze(
         norm.select(F.col("src").alias("node")).union(norm.select(F.col("dst").alias("node"))).distinct()
     )
     n = nodes.count()
     if n == 0:
-        return spark.createDataFrame([], "node bigint, rank double")
+        return nodes.select("node", F.lit(0.0).alias("rank"))
     teleport = (1.0 - damping) / n
     x = _freeze(nodes.select("node", F.lit(1.0 / n).alias("x")))
 
@@ -68,7 +67,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
             .agg((F.lit(teleport) + F.lit(damping) * F.sum("c")).alias("x"))
         )
 
-    for _ in range(0, max_rounds, ROUNDS_PER_CHECK):
+    while True:
         previous = x
         current = x
         for _ in range(ROUNDS_PER_CHECK):

@@ -1,12 +1,12 @@
 """Keep a words table current as post deliveries arrive in batches.
 
-The table is Parquet partitioned by the post's UTC day and keyed by post id;
-it stores each row's ``received_at``.  Merging a batch:
+The table is Parquet partitioned by the post's UTC day and keyed by post id.
+A ledger beside it notes every delivery that was merged: post id,
+``received_at`` and day, also for posts without words.  Merging a batch:
 
-1. keeps each post id's newest delivery in the batch, and reads only the
-   day partitions those posts fall in (partition pruning);
-2. finds which of those are at least as new as what the table holds
-   (the winners);
+1. keeps each post id's newest delivery in the batch;
+2. looks up in the ledger which of those are at least as new as what was
+   merged before (the winners), and in which days their old rows may be;
 3. rebuilds only the day partitions that hold a winner's old rows or receive
    its new rows: old rows of winners are dropped, their new word rows added;
 4. writes those partitions with dynamic partition overwrite.
@@ -37,12 +37,19 @@ def _day_key(ts) -> F.Column:
 
 
 def _read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table, or None where its folder does not exist yet; other errors pass on."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def ledger_path(table: str) -> str:
+    return table.rstrip("/") + "-ledger"
+
+
 def merge_words(spark: SparkSession, table: str, batch_raw: DataFrame, terms: list[Term],
                 stop_words: list[str]) -> None:
     """Upsert the word rows of one batch of raw deliveries into the words table at ``table``."""
@@ -52,35 +59,27 @@ def merge_words(spark: SparkSession, table: str, batch_raw: DataFrame, terms: li
         .agg(F.max_by(F.struct(*[F.col(c) for c in batch_raw.columns]), F.col("received_at")).alias("r"))
         .select("r.*")
     )
-    existing = _read_table(spark, table)
-    if existing is not None:
-        # A redelivery repeats its post's values, created_at included, so only
-        # the day partitions of this batch can hold rows it replaces.  The list
-        # of days is bounded by the batch's time span; the filter prunes the
-        # scan to those partitions.
-        days = [
-            r.day for r in latest.select(
-                _day_key(parse_post_time(F.col("created_at"))).alias("day")
-            ).distinct().collect()
-        ]
-        existing = existing.where(F.col("day").isin(days))
-        held = (
-            existing.join(latest.select(F.col("id").alias("post_id")), "post_id", "left_semi")
-            .groupBy("post_id").agg(F.max("received_at").alias("held_at"))
-        )
-        winners = (
-            latest.join(held, latest.id == held.post_id, "left")
-            .where(F.col("held_at").isNull() | (F.col("received_at") >= F.col("held_at")))
-            .drop("post_id", "held_at")
-        )
-    else:
-        winners = latest
+    existing, ledger = _read_table(spark, table), _read_table(spark, ledger_path(table))
+    winners, days = latest, []
+    if ledger is not None:
+        known = (ledger.join(latest.select(F.col("id").alias("post_id")), "post_id", "left_semi")
+                 .groupBy("post_id").agg(F.max("received_at").alias("held_at"), F.collect_set("day").alias("days")))
+        winners = latest.join(known, latest.id == known.post_id, "left").where(
+            F.col("held_at").isNull() | (F.col("received_at") >= F.col("held_at"))).checkpoint(eager=True)
+        days = [r.day for r in winners.select(F.explode("days").alias("day")).distinct().collect()]
+        winners = winners.drop("post_id", "held_at", "days")
+    # Noted before the words are written: after a failure in between, the same
+    # batch wins again and finds its old rows by any day noted for the post.
+    winners.select(F.col("id").alias("post_id"), "received_at",
+                   _day_key(parse_post_time(F.col("created_at"))).alias("day")).write.mode("append").parquet(
+        ledger_path(table))
     new_words = post_words(
         track_filter(flatten_posts(winners, keep=("received_at",)), terms), stop_words, extra=("received_at",)
     ).withColumn("day", _day_key(F.col("created_at")))
     if existing is None:
         new_words.write.mode("overwrite").partitionBy("day").parquet(table)
         return
+    existing = existing.where(F.col("day").isin(days + [r.day for r in new_words.select("day").distinct().collect()]))
     winner_ids = winners.select(F.col("id").alias("post_id"))
     old_rows = existing.join(winner_ids, "post_id", "left_semi")
     touched = old_rows.select("day").union(new_words.select("day")).distinct()

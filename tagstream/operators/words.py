@@ -80,13 +80,13 @@ def compat_line_words(text: Column, stop_words: Iterable[str]) -> Column:
 
     Clean, split on single spaces, drop stop words, stem, join with spaces,
     keep the first line right-trimmed of spaces and split it on spaces.  A
-    body that starts with a newline and has more text after it yields one
-    empty word; an empty line yields none.
+    body that starts with a newline yields one empty word; an empty body yields
+    none.
     """
     stems = stem_tokens(remove_stopwords(split_single_space(clean_text(text)), list(stop_words)))
     body = F.array_join(stems, " ")
     line = F.rtrim(F.substring_index(body, "\n", 1))
-    leading_newline = body.startswith("\n") & body.rlike("[^\\n]")
+    leading_newline = body.startswith("\n")
     return (
         F.when(line != "", F.split(line, " "))
         .when(leading_newline, F.array(F.lit("")))

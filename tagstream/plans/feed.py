@@ -1,7 +1,7 @@
 """One followed feed: its tables, track, stop list and the derived DataFrames.
 
 ``Feed`` reads the configuration tables (tracked terms, stop list) once,
-checks their size, and hands out lazy DataFrames for the stages every job
+and hands out lazy DataFrames for the stages every job
 shares: flattened posts, matched posts, stem lists and word rows.
 """
 
@@ -18,13 +18,17 @@ from tagstream.sources.stoplist import DEFAULT_LIST, read_stop_list_file, stop_w
 from tagstream.sources.terms import DEFAULT_TRACK, Term, load_terms
 
 
+FEW_SPLITS = 5
+
+
 def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
     """Give a scan that lands in very few splits enough partitions to use every core.
 
-    Large inputs are split by the file reader already and are left untouched.
+    Only scans of a handful of splits are dealt out again, which moves little
+    on a cluster of any size; larger inputs keep the splits of the file reader.
     """
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
+    if df.rdd.getNumPartitions() < min(cores, FEW_SPLITS):
         return df.repartition(cores)
     return df
 

@@ -27,7 +27,12 @@ QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 def _reason(line: Column, parsed: Column) -> Column:
     is_blank = line.isNull() | line.rlike("^[ \\t\\n\\x0B\\f\\r]*$")
-    is_object = F.json_object_keys(line).isNotNull()
+    # The JSON functions ignore what follows a complete object.  Set inside another
+    # object, such a line breaks it or adds keys.
+    framed = F.concat(F.lit('{"line":'), line, F.lit(',"end":0}'))
+    alone = F.try_parse_json(framed).isNotNull() & (
+        F.json_object_keys(framed) == F.array(F.lit("line"), F.lit("end")))
+    is_object = F.json_object_keys(line).isNotNull() & F.coalesce(alone, F.lit(False))
     id_text = F.get_json_object(line, "$.id")
     integer_text = id_text.rlike("^-?(0|[1-9][0-9]*)$")
     return (

@@ -3,7 +3,7 @@
 A list is a set of table rows ``(list_name, line_no, word)``.  Words are not
 trimmed, case-folded or normalised, so ``' the'`` or ``'The'`` never match a
 cleaned token.  The word jobs turn a list into a literal hash set; lists are
-configuration, and their size is checked before they reach the driver.
+a parameter of a job and are read to the driver.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_LIST = "default"
-MAX_STOP_WORDS = 100_000
 
 
 class UnknownStopList(ValueError):
@@ -42,11 +41,9 @@ def stop_list_load(stop_words: DataFrame, list_name: str = DEFAULT_LIST) -> Data
 def stop_word_set(stop_words: DataFrame, list_name: str = DEFAULT_LIST) -> list[str]:
     """The distinct words of a list, for building a literal set expression."""
     words = stop_words.where(F.col("list_name") == F.lit(list_name)).select("word").distinct()
-    rows = words.limit(MAX_STOP_WORDS + 1).collect()
+    rows = words.collect()
     if not rows:
         raise UnknownStopList(f"stop list {list_name!r} does not exist")
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"stop list {list_name!r} has more than {MAX_STOP_WORDS} words")
     return sorted(r.word for r in rows)
 
 

@@ -5,8 +5,7 @@ ignored (Unicode lower-casing of both sides), with no ASCII letter, digit or
 underscore right before or after it.  Spellings of one term that differ only
 in case or surrounding white space act as one term.
 
-The terms table is configuration: its rows are read to the driver (with a
-size check) and compiled into one regular expression, which Spark caches per
+The terms table is a job parameter: its rows are read to the driver and compiled into one regular expression, which Spark caches per
 task and evaluates JVM-side.
 """
 
@@ -18,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_TRACK = "harbor"
-MAX_TERMS = 10_000
 
 _EDGE_BEFORE = "(?<![A-Za-z0-9_])"
 _EDGE_AFTER = "(?![A-Za-z0-9_])"
@@ -46,9 +44,7 @@ def load_terms(terms: DataFrame, track: str | None = None) -> list[Term]:
         "term_id", "track", "term", normalized_term(F.col("term")).alias("normalized"),
         "added_at", "removed_at",
     )
-    collected = rows.limit(MAX_TERMS + 1).collect()
-    if len(collected) > MAX_TERMS:
-        raise ValueError(f"more than {MAX_TERMS} tracked terms")
+    collected = rows.collect()
     if track is not None and not collected:
         raise ValueError(f"track {track!r} has no terms")
     return [Term(**r.asDict()) for r in collected]
@@ -75,17 +71,5 @@ def term_pattern(normalized_terms: list[str]) -> str:
 
 
 def matches_terms(text: Column, normalized_terms: list[str]) -> Column:
-    """True when the text mentions any term; null text gives null (never kept).
-
-    A plain substring test runs first, so the regular expression (which checks
-    the word edges) only runs on texts that contain some term at all.
-    """
-    lowered = F.lower(text)
-    terms = sorted({t for t in normalized_terms if t})
-    if not terms:
-        return lowered.rlike(term_pattern(terms))
-    contains_any = None
-    for t in terms:
-        c = lowered.contains(t)
-        contains_any = c if contains_any is None else (contains_any | c)
-    return contains_any & lowered.rlike(term_pattern(terms))
+    """True when the text mentions any term; null text gives null (never kept)."""
+    return F.lower(text).rlike(term_pattern(normalized_terms))
