@@ -29,8 +29,8 @@ DIMENSIONS = 4
 #: N-grams in a smaller share of the fitted documents are not learnt.
 RAREST_SHARE = 0.02
 #: At most so many labelled documents of each class are used to fit the model.
-FIT_PER_CLASS = 800
-REMEMBERED_WORDS = 500_000
+FIT_PER_CLASS = 600
+REMEMBERED_WORDS = 200_000
 
 
 def _sums(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
