@@ -83,7 +83,7 @@ def _adam(parameters: list[np.ndarray], rate: float):
     return update
 
 
-def fit(texts: list[str], toxic: list[int], rounds: int = 40, seed: int = 0) -> ToxicityModel:
+def fit(texts: list[str], toxic: list[int], rounds: int = 60, seed: int = 0) -> ToxicityModel:
     """Train on labelled texts; a quarter is kept aside to turn margins into probabilities.
 
     With labels of one class only, or none, every text scores that class's
