@@ -15,19 +15,30 @@ from tagstream.session import stored
 from tagstream.sources.tables import read_table
 
 
+BATCH_BYTES = 4 << 20
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of a few megabytes, however long the texts are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labelled ones, does not reject."""
+    _bound_batches(spark)
     model = toxicity.fit_on_labels(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(toxicity.toxicity(docs, model) < 0.5)
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose perplexity under a model of trusted text is within their language's limit."""
+    _bound_batches(spark)
     return language_model.readable_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose SimHash fingerprints are linked."""
+    _bound_batches(spark)
     return simhash.one_of_each_group(docs)
 
 
@@ -38,6 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of the remaining documents, with their token ids' checksums."""
+    _bound_batches(spark)
     return packing.pack_documents(docs, tokenizer_file(), keep_ids=False)
 
 
