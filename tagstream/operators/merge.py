@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from tagstream.functions.text import parse_post_time, utc_day
@@ -100,5 +101,22 @@ def merge_words(spark: SparkSession, table: str, batch_raw: DataFrame, terms: li
      .partitionBy("day").parquet(table))
 
 
+def overwrite_days(spark: SparkSession, table: str, rows: DataFrame, days: list) -> None:
+    """Replace the partitions of ``days`` by those of ``rows``; a day without rows ends up empty.
+
+    An emptied day keeps one row of nulls, which ``read_words_table`` skips.
+    """
+    enable_checkpoints(spark)
+    in_days = F.col("day").isin([d for d in days if d is not None])
+    if None in days:
+        in_days = in_days | F.col("day").isNull()
+    rebuilt = rows.where(in_days & F.col("post_id").isNotNull()).checkpoint(eager=True)
+    filled = {r.day for r in rebuilt.select("day").distinct().collect()}
+    emptied = spark.createDataFrame([(d,) for d in days if d not in filled],
+                                    StructType([StructField("day", rows.schema["day"].dataType)]))
+    (rebuilt.unionByName(emptied, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(table))
+
+
 def read_words_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).where(F.col("post_id").isNotNull()).select(*WORD_COLUMNS)

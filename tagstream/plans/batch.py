@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tagstream.functions.records import format_records
 from tagstream.functions.text import tokenize
 from tagstream.functions.porter import stem_tokens
-from tagstream.operators import counts, pairs, posts, sketches
+from tagstream.operators import accounts, counts, discovery, pairs, posts, sketches
 from tagstream.operators.graph import connected_components, pagerank
 from tagstream.operators.words import normalized_text as _normalized_text, explode_words as _explode_words
 from tagstream.plans.feed import Feed
@@ -94,6 +94,29 @@ def repost_author_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pagerank(edges).select(F.col("node").alias("user_id"), "rank")
 
 
+def mention_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many posts of each account mention each other account, whatever name it was called by."""
+    return accounts.mention_network(Feed(spark, tables_dir).raw)
+
+
+def coordinated_reposters(spark: SparkSession, tables_dir: str, window_seconds: int = 60,
+                          min_originals: int = 2) -> DataFrame:
+    """Pairs of accounts that repeatedly repost the same originals within a minute."""
+    return accounts.coordinated_reposters(Feed(spark, tables_dir).raw, window_seconds, min_originals)
+
+
+def track_expansion(spark: SparkSession, tables_dir: str, track: str = DEFAULT_TRACK) -> DataFrame:
+    """Hashtags to consider for a track: used in its posts and in posts it misses."""
+    feed = Feed(spark, tables_dir, track=track)
+    return discovery.track_expansion(feed.posts(), feed.terms)
+
+
+def post_search(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k best-matching original posts for every tracked term."""
+    feed = Feed(spark, tables_dir)
+    return discovery.post_search(feed.raw, tables.tracked_terms(spark, tables_dir), feed.stops, k)
+
+
 # ----- matched posts ---------------------------------------------------------
 
 def hourly_post_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,6 +144,11 @@ def top_authors(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame
     return counts.top_authors(Feed(spark, tables_dir).matched(), k)
 
 
+def shared_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages that matched posts link to, with posts, authors and first time."""
+    return discovery.shared_links(Feed(spark, tables_dir).matched())
+
+
 def approx_distinct_authors_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct authors per day."""
     return sketches.approx_distinct_authors_per_day(Feed(spark, tables_dir).matched())
