@@ -60,9 +60,9 @@ def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND,
                   shares: Sequence[float] = SHARES) -> Lexicon:
     """The lexicon of all of ``docs(text)``.
 
-    Document frequencies are counted over every document, by hash of the term;
-    the terms themselves are looked up for the band alone.  Small corpora,
-    where the band's upper end is below two documents, keep terms of two.
+    Document frequencies are counted over every document; only terms of the
+    band reach the driver.  Small corpora, where the rarest terms of the band
+    would be in fewer than two documents, start at two.
     """
     total = docs.count()
     most, fewest = total * math.exp(-idf_band[0]), max(2.0, total * math.exp(-idf_band[1]))
