@@ -147,6 +147,14 @@ def test_similar_authors_match_numpy(spark, sf001):
         assert all(math.isclose(s, -e, rel_tol=1e-9) for (_, _, s), (e, _) in zip(mine, others))
 
 
+def test_sentiment_of_held_out_posts(spark, sf01):
+    tables_dir = sf01.replace("sf0.01", "sf0.1")  # enough labels to hold the accuracy to its bound
+    rows = models.sentiment_train_eval(spark, tables_dir).collect()
+    assert len(rows) > 200 and len({r.post_id for r in rows}) == len(rows)
+    assert all(r.post_id % 5 == 0 and r.prediction == (r.probability >= 0.5) for r in rows)
+    assert sum(r.label == r.prediction for r in rows) / len(rows) >= 0.75
+
+
 def test_author_hashtag_affinity_matches_brute_force(spark, sf001):
     posts = batch.track_filter(spark, sf001).select("post_id", "screen_name").distinct().collect()
     words = batch.word_backfill(spark, sf001).where("is_hashtag").select("post_id", "screen_name", "word").distinct().collect()
