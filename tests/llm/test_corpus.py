@@ -223,3 +223,12 @@ def test_quality_keeps_all_without_trusted_text(spark, docs):
     some = spark.createDataFrame([(4, 1, 0), (8, 1, 0), (3, None, None)], "doc_id bigint, quality int, toxic int")
     kept = language_model.readable_documents(docs, some)
     assert kept.columns == docs.columns and kept.where("doc_id in (4, 8)").count() == 3
+
+
+def test_quality_keeps_new_texts_as_good_as_the_trusted(spark, sf01):
+    docs, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
+    taught, others = labels.where("doc_id % 2 = 0"), labels.where("doc_id % 2 = 1")
+    judged = language_model.judge_quality(docs, taught).join(others, "doc_id").select("quality", "keep").collect()
+    good, junk = ([r.keep for r in judged if r.quality == quality] for quality in (1, 0))
+    assert sum(good) >= 0.95 * len(good) > 0
+    assert sum(junk) <= 0.25 * len(junk)
