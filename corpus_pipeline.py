@@ -48,9 +48,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences of the remaining documents, with their token ids' checksums."""
+    """Training sequences of the remaining documents, with their token ids."""
     _bound_batches(spark)
-    return packing.pack_documents(docs, tokenizer_file(), keep_ids=False)
+    return packing.pack_documents(docs, tokenizer_file())
 
 
 STAGES = [

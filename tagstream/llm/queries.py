@@ -74,8 +74,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document as training sequences of power-of-two length."""
-    return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file(), keep_ids=False)
+    """Every document as training sequences of power-of-two length, with checksums of the packed ids."""
+    packed = packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file())
+    return packed.withColumn("ids_crc32", packing.ids_checksum(F.col("ids"))).drop("ids")
 
 
 def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

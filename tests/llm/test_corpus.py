@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tagstream.llm import imatch, language_model, mixture, neighbours, packing, simhash, token_store, toxicity
 from tagstream.llm import url_filter, warc
 from tagstream.llm.elias_fano import EliasFano, encode
@@ -63,6 +64,14 @@ def test_packing_covers_every_token(docs, tokenizer_file):
     assert packing.pack_documents(docs.limit(0), tokenizer_file).count() == 0
 
 
+def test_pipeline_ends_with_token_ids(spark, docs, tokenizer_file):
+    packed = corpus_pipeline.pack_sequences(spark, docs, "")
+    rows = packed.withColumn("found", packing.ids_checksum(F.col("ids"))).collect()
+    assert {r.doc_id for r in rows} == {None, *range(len(TEXTS))}
+    for r in rows:
+        assert len(r.ids) == r.length and r.found == r.ids_crc32 == zlib.crc32(np.array(r.ids, "<i4").tobytes())
+
+
 def test_token_files_round_trip(spark, docs, tokenizer_file):
     folder = work_dir(spark, "tokens")
     manifest = token_store.write_token_files(docs, folder, tokenizer_file)
