@@ -216,14 +216,28 @@ def test_toxicity_on_unseen_texts_and_spellings():
 
 
 def test_language_model_shares_out_each_context(spark):
-    texts = spark.createDataFrame([("abracadabra",), ("abba",), (None,), ("banana cab",)], "text string")
-    model = language_model.train(texts, order=3)
-    scorer = language_model.Scorer(model)
-    (_, p), (_, rest) = model.grams[0], model.contexts[0]
-    assert np.exp(p).sum() + np.exp(model.unseen) == pytest.approx(1, abs=1e-6)  # all characters, and an unseen one
-    assert (np.exp(rest) > 0).all()
-    known, strange, none = scorer.perplexities(["abba", "qqqq", None])
-    assert known < strange and np.isfinite([known, strange, none]).all()
+    rng = np.random.default_rng(4)
+    letters = "abcdnr "
+    words = [("".join(rng.permutation(list(letters * 3))),) for _ in range(30)]  # every part has all letters
+    texts = spark.createDataFrame([*words, (None,)], "text string")
+    contexts = ["ab", "zz", "\x02\x02"]
+    asked = spark.createDataFrame([(c + x,) for c in contexts for x in letters + "\x03q"], "gram string")
+    chances = language_model.gram_chances(texts, asked, order=3).toPandas().set_index("gram")
+    assert len(chances) == 27 and (chances > 0).all(axis=None)
+    for context in contexts:  # all characters, the end of the text, and an unseen one
+        assert chances[chances.index.str.startswith(context)].sum().tolist() == pytest.approx([1] * 5, abs=1e-6)
+    docs = spark.createDataFrame([(1, "abra"), (2, "qqqq"), (3, None)], "doc_id int, text string")
+    found = {r.doc.doc_id: r.perplexity for r in language_model.with_perplexity(docs, texts, order=3).collect()}
+    assert found[1] < found[2] and np.isfinite(list(found.values())).all()
+
+
+def test_language_model_keeps_rare_grams_of_a_large_corpus(spark):
+    trusted = spark.range(100).selectExpr("id doc_id", "repeat('abcdefgh', 20000 + cast(id as int)) text", "'en' lang")
+    junk = spark.createDataFrame([(100, "hgfedcba" * 50, "en")], trusted.schema)
+    labels = spark.range(100).selectExpr("id doc_id", "1 quality")
+    judged = {r.doc_id: r for r in language_model.judge_quality(trusted.unionByName(junk), labels).collect()}
+    assert judged[100].perplexity > 10 * judged[0].perplexity
+    assert [i for i, r in judged.items() if not r.keep] == [100]
 
 
 def test_quality_keeps_all_without_trusted_text(spark, docs):
