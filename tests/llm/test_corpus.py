@@ -248,6 +248,16 @@ def test_quality_keeps_all_without_trusted_text(spark, docs):
     assert kept.columns == docs.columns and kept.where("doc_id in (4, 8)").count() == 3
 
 
+def test_quality_limits_of_rare_languages(spark):
+    rng = np.random.default_rng(6)
+    for trusted in (1, 3, 100):
+        found = rng.lognormal(2.4, 0.25, (200, trusted + 1))
+        rows = [(f"l{i}", float(p)) for i, row in enumerate(found) for p in row[1:]]
+        limits = dict(language_model.language_limits(spark.createDataFrame(rows, "lang string, perplexity double")).collect())
+        assert np.mean([found[i, 0] <= limits[f"l{i}"] for i in range(200)]) > 0.93
+        assert all(limits[f"l{i}"] <= found[i, 1:].max() * (1 + trusted ** -0.5) + 1e-9 for i in range(200))
+
+
 def test_quality_keeps_new_texts_as_good_as_the_trusted(spark, sf01):
     docs, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
     taught, others = labels.where("doc_id % 2 = 0"), labels.where("doc_id % 2 = 1")
