@@ -19,7 +19,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.operators.graph import connected_components
@@ -206,16 +206,22 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                       distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` with one document of every near-duplicate group, the one with the smallest doc_id.
 
-    All columns stay.  Where rows repeat that doc_id, one of them stays.  Rows
+    All columns stay.  Where rows repeat that doc_id and its text, one of them
+    stays; different texts under one doc_id are judged each for itself.  Rows
     without a doc_id all stay, for nothing could name them.
     """
-    groups = near_duplicate_groups(docs, shingle_words, distance)
+    def identity(doc_id: str, text: str) -> Column:
+        return F.when(F.col(doc_id).isNotNull(), F.struct(
+            F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash")))
+
+    groups = near_duplicate_groups(
+        docs.select(identity("doc_id", "text").alias("doc_id"), "text"), shingle_words, distance)
     gone = stored(groups.groupBy("doc_id").agg(
         F.count("*").alias("rows"), F.min(F.col("doc_id") == F.col("component_id")).alias("stays"))
         .where("doc_id is not null and (rows > 1 or not stays)")
         .select(F.col("doc_id").alias("gone_id"), "stays"), "near-duplicates")
     rows = docs.select(F.struct("*").alias("doc"))
-    same = F.col("doc.doc_id") == F.col("gone_id")
+    same = identity("doc.doc_id", "doc.text") == F.col("gone_id")
     once = rows.join(gone, same, "left_anti").select("doc.*")
     again = (rows.join(gone.where("stays"), same).groupBy("gone_id").agg(F.any_value("doc").alias("doc"))
              .select("doc.*"))

@@ -143,6 +143,13 @@ def test_one_document_of_each_group_stays(docs):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id_are_judged_each_for_itself(spark):
+    copied, single, other = (" ".join(f"{w}{i}" for i in range(40)) for w in ("copied", "single", "other"))
+    rows = [(1, copied), (5, copied), (5, single), (6, single), (7, other), (7, copied + " " + other), (7, other)]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, kept)) == sorted([(1, copied), (5, single), (7, other), (7, copied + " " + other)])
+
+
 def test_url_rules_and_terms(spark):
     urls = [(1, None), (2, "no scheme"), (3, "http://A.Example.com/en/x?q"), (4, "https://b.net?x=/es/"),
             (5, "http://h.org/xxx/"), (6, "http://h.org/xxxl"), (7, "http://ads-track.org/"), (8, "http://ads.org/ads")]
