@@ -176,6 +176,17 @@ def test_author_hashtag_affinity_matches_brute_force(spark, sf001):
     assert all(math.isclose(got[k], expected[k], rel_tol=1e-12) for k in got)
 
 
+def test_near_duplicates_behind_an_unrelated_bucket_member(spark):
+    from tagstream.operators.similarity import near_duplicate_groups
+
+    # Made-up word sets: 1-40 have one word each, so one of them shares the only bucket of 101-103.
+    base = [f"w{i}" for i in range(40)]
+    rows = [(i + 1, [w]) for i, w in enumerate(base)] + [(101, base), (102, base[::-1]), (103, base + base[:5] + ["x"])]
+    items = spark.createDataFrame(rows, "item bigint, words array<string>")
+    got = near_duplicate_groups(items, bands=1, rows=1).collect()
+    assert sorted(map(tuple, got)) == [(101, 101, 3), (102, 101, 3), (103, 101, 3)]
+
+
 def test_near_duplicate_groups_on_made_up_sets(spark):
     from tagstream.operators.similarity import near_duplicate_groups
 
