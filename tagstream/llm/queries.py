@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.llm import language_model, mixture, neighbours, packing, simhash, token_store, toxicity, url_filter, warc
+from tagstream.llm import language_model, mixture, neighbours, packing, phrases, secrets, simhash, token_store, toxicity
+from tagstream.llm import url_filter, warc
 from tagstream.session import work_dir
 from tagstream.sources.tables import read_table
 
@@ -84,3 +85,18 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = work_dir(spark, "token-files")
     manifest = token_store.write_token_files(read_table(spark, tables_dir, "documents"), folder, tokenizer_file())
     return token_store.read_token_files(spark, folder, manifest)
+
+
+def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds credentials, keys or signed tokens."""
+    scanned = read_table(spark, tables_dir, "documents").select("doc_id", secrets.secret_spans(F.col("text")).alias("found"))
+    count = lambda kind: F.size(secrets.of_kinds(F.col("found"), kind)).cast("bigint")
+    by_pattern = secrets.written(secrets.of_kinds(F.col("found"), *secrets.PATTERN_KINDS))
+    return scanned.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in secrets.PATTERN_KINDS],
+        F.sha2(by_pattern, 256).alias("base_sha256"), secrets.written(F.col("found")).alias("spans"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's phrases whose words belong together most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
