@@ -2,15 +2,17 @@
 
 The first relation holds every word occurrence in the order of the texts: one
 row per run of texts of one language, with the run's different words and the
-occurrences as numbers of these words, 0 standing between two pieces.  Level
-by level, the groups of k adjacent words are counted within each run, summed
-over all runs, and kept from a minimum count on.  The next relation is stored
-with only those stretches of a piece whose groups are all frequent, so groups
-of k + 1 words come from joining neighbours that are frequent themselves.
-
-Frequent groups reach the tasks as a bitmap of hashes of fixed size.  A group
-that meets a foreign bit is merely counted once more and dropped by its count,
-so results are exact at any size of the bitmap.
+occurrences as numbers of these words, 0 standing between two pieces.  Groups
+of k adjacent words come from joining each occurrence with its neighbours in
+the piece.  Level by level the groups are counted, the relation is cut down to
+the stretches of a piece whose groups are all frequent, and only those are
+stored and extended to groups of k + 1 words.
+
+Groups are counted twice.  First their hashes are, in a table of fixed size: a
+group may only be frequent if its counter is.  The counters' verdicts reach the
+tasks as a bitmap of 16 MB.  Then the groups that are left are counted by their
+words, so results are exact at any size of the table.  Full counters (beyond
+about 10 billion words) only leave more groups to the second count.
 """
 
 from __future__ import annotations
@@ -31,8 +33,8 @@ MIN_COUNT = 100
 TOP = 2_000
 #: A run is closed when it holds this many words, or this many different ones.
 RUN_WORDS, RUN_VOCABULARY = 2_000_000, 400_000
-#: Spark's bitmap functions fill buckets of 32,768 bits; 4,096 buckets take 16 MB.
-BUCKET_BITS, BITMAP_BUCKETS = 32_768, 4_096
+#: Counters of hashed groups, and how many of them one row speaks of.
+COUNTERS, RANGE = 1 << 27, 1 << 17
 UNKNOWN = "und"
 
 _RELATION = "lang string, words array<binary>, codes binary"
@@ -65,7 +67,7 @@ class _Run:
 def _relation_row(lang: str, words: pa.Array, codes: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array([lang]), pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words),
-         pa.array([codes.astype("<i4").tobytes()], pa.binary())], schema=_RELATION_ARROW)
+         pa.array([_squeezed(codes)], pa.binary())], schema=_RELATION_ARROW)
 
 
 def _gather(run_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,8 +98,7 @@ def word_relation(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
     for batch in batches:
         for i in range(batch.num_rows):
-            yield (batch.column(0)[i].as_py(), batch.column(1)[i].values,
-                   np.frombuffer(batch.column(2)[i].as_buffer(), "<i4"))
+            yield batch.column(0)[i].as_py(), batch.column(1)[i].values, _restored(batch.column(2)[i].as_buffer())
 
 
 def _starts(codes: np.ndarray, size: int) -> np.ndarray:
@@ -116,7 +117,7 @@ def group_counts(relation: DataFrame, size: int, min_count: int) -> DataFrame:
     def count(batches):
         for lang, words, codes in _runs(batches):
             starts = _starts(codes, size)
-            groups = codes[starts].astype(np.int64)
+            groups = codes[starts]
             for i in range(1, size):
                 if i > 1:  # number the groups anew, so that products stay small
                     groups = np.unique(groups, return_inverse=True)[1]
@@ -134,70 +135,89 @@ def group_counts(relation: DataFrame, size: int, min_count: int) -> DataFrame:
             .where(F.col("a") >= min_count))
 
 
-def _word_hashes(words: list[bytes]) -> np.ndarray:
+def _word_hashes(words: pa.Array) -> np.ndarray:
     from xxhash import xxh64_intdigest
 
-    return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+    return np.fromiter(map(xxh64_intdigest, words.to_pylist()), np.uint64, len(words))
 
 
-def _bits(lang: str, hashes: list[np.ndarray]) -> np.ndarray:
-    """The bit of each group, from the hashes of its first, second, ... words."""
-    mixed = np.full(len(hashes[0]), _word_hashes([lang.encode()])[0], np.uint64)
-    for part in hashes:
-        mixed = (mixed ^ part) * _FACTOR
+def _counters(lang: str, hashes: np.ndarray, codes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Which counter the group at each start belongs to."""
+    from xxhash import xxh64_intdigest
+
+    mixed = np.full(len(starts), xxh64_intdigest(lang), np.uint64)
+    for i in range(size):
+        mixed = (mixed ^ hashes[codes[starts + i]]) * _FACTOR
         mixed ^= mixed >> np.uint64(29)
-    return (mixed % np.uint64(BUCKET_BITS * BITMAP_BUCKETS)).astype(np.int64)
+    return (mixed % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _count_hashes(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each run's counters in ranges: gaps between the used ones, and their counts, compressed."""
+    for lang, words, codes in _runs(batches):
+        used, counts = np.unique(_counters(lang, _word_hashes(words), codes, _starts(codes, size), size), return_counts=True)
+        cuts = np.searchsorted(used, np.arange(0, COUNTERS + 1, RANGE))
+        rows = [(i, _squeezed(np.diff(used[low:high], prepend=i * RANGE)), _squeezed(counts[low:high]))
+                for i, (low, high) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())) if low < high]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["range", "gaps", "counts"])
+
+
+def _sum_hashes(min_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One bit for each counter of a range that reaches ``min_count``; rows come sorted by range."""
+    here, sums = None, np.zeros(RANGE, np.int64)
+    bits = lambda: pa.RecordBatch.from_arrays(
+        [pa.array([here]), pa.array([np.packbits(sums >= min_count, bitorder="little").tobytes()])], ["range", "bits"])
+    for batch in batches:
+        for at, gaps, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            if at != here:
+                if here is not None:
+                    yield bits()
+                here, sums = at, np.zeros(RANGE, np.int64)
+            sums[np.cumsum(_restored(gaps))] += _restored(counts)
+    if here is not None:
+        yield bits()
+
+
+def _squeezed(numbers: np.ndarray) -> bytes:
+    from zstandard import ZstdCompressor
 
+    return ZstdCompressor(level=1).compress(numbers.astype("<u4").tobytes())
 
-def frequent_bitmap(groups: DataFrame, size: int) -> np.ndarray:
-    """One bit per hash of the groups; at most 16 MB reach the driver."""
 
-    def bits(batches):
-        for batch in batches:
-            langs = np.array(batch.column(0).to_pylist(), object)
-            parts = [phrase.split(b" ") for phrase in batch.column(1).to_pylist()]
-            hashes = _word_hashes([w for words in parts for w in words]).reshape(-1, size)
-            for lang in set(langs):
-                yield pa.RecordBatch.from_arrays([pa.array(_bits(lang, list(hashes[langs == lang].T)))], ["bit"])
+def _restored(data: bytes) -> np.ndarray:
+    from zstandard import ZstdDecompressor
 
-    found = groups.select("lang", "phrase").mapInArrow(bits, "bit bigint").groupBy(
-        F.expr("bitmap_bucket_number(bit)").alias("bucket")).agg(
-        F.expr("bitmap_construct_agg(bitmap_bit_position(bit))").alias("bits"))
-    bitmap = np.zeros((BITMAP_BUCKETS + 1, BUCKET_BITS // 8), np.uint8)
-    for row in found.toLocalIterator():
-        bitmap[row.bucket] = np.frombuffer(row.bits, np.uint8)
-    return bitmap
+    return np.frombuffer(ZstdDecompressor().decompress(data), "<u4").astype(np.int64)
 
 
-def _holds(bitmap: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    # Spark numbers the buckets from 1 for positive values; bit 0 stands in bucket 0.
-    bucket = np.where(bits > 0, 1 + (bits - 1) // BUCKET_BITS, 0)
-    place = np.where(bits > 0, (bits - 1) % BUCKET_BITS, 0)
-    return (bitmap[bucket, place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
+def frequent_counters(relation: DataFrame, size: int, min_count: int) -> np.ndarray:
+    """A bit for each counter that groups of ``size`` words raise to ``min_count``."""
+    ranges = (relation.mapInArrow(partial(_count_hashes, size), "range bigint, gaps binary, counts binary")
+              .repartition("range").sortWithinPartitions("range")
+              .mapInArrow(partial(_sum_hashes, min_count), "range bigint, bits binary"))
+    bitmap = np.zeros((COUNTERS // RANGE, RANGE // 8), np.uint8)
+    for row in ranges.toLocalIterator():
+        bitmap[row.range] = np.frombuffer(row.bits, np.uint8)
+    return bitmap.reshape(-1)
 
 
 def frequent_stretches(relation: DataFrame, size: int, bitmap: np.ndarray) -> DataFrame:
-    """The relation cut down to stretches of over ``size`` words whose groups of ``size`` are all frequent."""
+    """The relation cut down to stretches whose groups of ``size`` words all have a frequent counter."""
     shared = relation.sparkSession.sparkContext.broadcast(bitmap)
 
     def narrow(batches):
         for lang, words, codes in _runs(batches):
-            hashes = _word_hashes(words.to_pylist())
             starts = _starts(codes, size)
-            starts = starts[_holds(shared.value, _bits(lang, [hashes[codes[starts + i]] for i in range(size)]))]
-            # Neighbouring groups join; a group without such a neighbour can't grow and goes.
-            after = np.diff(starts, append=-9) == 1
-            before = np.diff(starts, prepend=-9) == 1
-            starts, ends = starts[after | before], (before & ~after)[after | before]
+            counters = _counters(lang, _word_hashes(words), codes, starts, size)
+            starts = starts[(shared.value[counters >> 3] >> (counters & 7).astype(np.uint8)) & 1 > 0]
             if not len(starts):
                 continue
             # Each start gives its word; the last one of a stretch also the rest of its group and a stop.
-            lengths = np.where(ends, size + 1, 1)
-            first = np.cumsum(lengths) - lengths
-            offsets = np.arange(lengths.sum()) - np.repeat(first, lengths)
+            lengths = np.where(np.diff(starts, append=-9) == 1, 1, size + 1)
+            offsets = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             at = np.minimum(np.repeat(starts, lengths) + offsets, len(codes) - 1)
-            kept = np.where(offsets == size, 0, codes[at])
-            used, renamed = np.unique(np.append(kept, 0), return_inverse=True)
+            used, renamed = np.unique(np.append(np.where(offsets == size, 0, codes[at]), 0), return_inverse=True)
             yield _relation_row(lang, words.take(pa.array(used)), renamed)
 
     return relation.mapInArrow(narrow, _RELATION)
@@ -209,15 +229,15 @@ def frequent_groups(docs: DataFrame, longest: int = LONGEST, min_count: int = MI
 
     Returns ``lang, phrase, size, a`` and ``lang, n``.
     """
-    relation = stored(word_relation(docs, run_words), "words-1")
+    relation = stored(word_relation(docs, run_words), "words")
     totals = _word_totals(relation)
     found = None
     for size in range(1, longest + 1):
+        bitmap = frequent_counters(relation, size, min_count)
+        relation = stored(frequent_stretches(relation, size, bitmap), f"words-{size}")
         groups = stored(group_counts(relation, size, min_count), f"groups-{size}")
         level = groups.withColumn("size", F.lit(size))
         found = level if found is None else found.unionByName(level)
-        if size < longest:
-            relation = stored(frequent_stretches(relation, size, frequent_bitmap(groups, size)), f"words-{size + 1}")
     return found, totals
 
 

@@ -60,11 +60,11 @@ def test_equals_counting_every_phrase(spark, rows, run_words):
     assert found == every_phrase([(lang, t) for t, lang in rows], 5, 12, 40)
 
 
-def test_full_bitmap_changes_nothing(spark, rows, monkeypatch):
+def test_full_counters_change_nothing(spark, rows, monkeypatch):
     docs = spark.createDataFrame([(t, lang) for t, lang in rows], "text string, lang string")
     expected = result(phrases.collocations(docs, min_count=12))
-    full = np.full((phrases.BITMAP_BUCKETS + 1, phrases.BUCKET_BITS // 8), 255, np.uint8)
-    monkeypatch.setattr(phrases, "frequent_bitmap", lambda groups, size: full)
+    full = np.full(phrases.COUNTERS // 8, 255, np.uint8)
+    monkeypatch.setattr(phrases, "frequent_counters", lambda relation, size, min_count: full)
     assert result(phrases.collocations(docs, min_count=12)) == expected
 
 
