@@ -30,6 +30,8 @@ from tagstream.session import enable_checkpoints
 from tagstream.sources.terms import Term
 
 NO_DAY = "none"
+WORDS_TABLE = ("post_id bigint, screen_name string, created_at timestamp, kind string, pos int, word string, "
+               "is_hashtag boolean, received_at timestamp, day string")
 
 
 def _day_key(ts) -> F.Column:
@@ -37,10 +39,20 @@ def _day_key(ts) -> F.Column:
     return F.coalesce(F.concat(F.lit("d"), F.date_format(utc_day(ts), "yyyyMMdd")), F.lit(NO_DAY))
 
 
+def open_words_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored words table; a folder in which no row was ever written is an empty one."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], WORDS_TABLE)
+
+
 def _read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The table, or None where its folder does not exist yet; other errors pass on."""
     try:
-        return spark.read.parquet(path)
+        return open_words_table(spark, path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -119,4 +131,4 @@ def overwrite_days(spark: SparkSession, table: str, rows: DataFrame, days: list)
 
 
 def read_words_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).where(F.col("post_id").isNotNull()).select(*WORD_COLUMNS)
+    return open_words_table(spark, table).where(F.col("post_id").isNotNull()).select(*WORD_COLUMNS)

@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.functions.records import format_records
-from tagstream.functions.text import tokenize
+from tagstream.functions.text import ORIGINAL, normalize_text_tokens, tokenize
 from tagstream.functions.porter import stem_tokens
-from tagstream.operators import accounts, counts, discovery, pairs, posts, sketches
+from tagstream.operators import accounts, bursts, communities, counts, digest, discovery, pairs, passages, posts, sketches
+from tagstream.operators.models import earliest_delivery
+from tagstream.operators.pairs import kept_words
 from tagstream.operators.graph import connected_components, pagerank
 from tagstream.operators.words import normalized_text as _normalized_text, explode_words as _explode_words
 from tagstream.plans.feed import Feed
+from tagstream.session import stored
 from tagstream.sources import landed, tables
 from tagstream.sources.stoplist import DEFAULT_LIST, stop_list_load as _stop_list_load
 from tagstream.sources.terms import DEFAULT_TRACK
@@ -105,6 +108,26 @@ def coordinated_reposters(spark: SparkSession, tables_dir: str, window_seconds:
     return accounts.coordinated_reposters(Feed(spark, tables_dir).raw, window_seconds, min_originals)
 
 
+def lookalike_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different accounts whose screen names are equal or one character apart."""
+    return accounts.lookalike_accounts(Feed(spark, tables_dir).raw)
+
+
+def repost_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The camps of accounts that mostly repost each other."""
+    return communities.repost_communities(Feed(spark, tables_dir).raw)
+
+
+def repost_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account: how closely knit a group of reposters it belongs to."""
+    return communities.repost_rings(Feed(spark, tables_dir).raw)
+
+
+def quoted_passages(spark: SparkSession, tables_dir: str, n: int = 8) -> DataFrame:
+    """Passages of n words or more that posts copied from earlier ones, with the first source."""
+    return passages.quoted_passages(passages.first_originals(Feed(spark, tables_dir).raw), n)
+
+
 def track_expansion(spark: SparkSession, tables_dir: str, track: str = DEFAULT_TRACK) -> DataFrame:
     """Hashtags to consider for a track: used in its posts and in posts it misses."""
     feed = Feed(spark, tables_dir, track=track)
@@ -144,6 +167,22 @@ def top_authors(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame
     return counts.top_authors(Feed(spark, tables_dir).matched(), k)
 
 
+def daily_digest(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Each day of the tracked conversation in k posts that cover its words without repeats."""
+    feed = Feed(spark, tables_dir)
+    originals = earliest_delivery(feed.matched(keep=("received_at",))).where(F.col("kind") == ORIGINAL)
+    matched = stored(originals.select("post_id", "screen_name", "created_at", "effective_text"), "digest-posts")
+    stems = kept_words(normalize_text_tokens(F.col("effective_text"), feed.stops))
+    chosen = digest.daily_digest(matched.select("post_id", "screen_name", "created_at", stems.alias("stems")), k)
+    return chosen.join(matched, "post_id").select(
+        "day", "rank", "post_id", "screen_name", F.col("effective_text").alias("text"), "gain")
+
+
+def word_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each plain word of the matched posts was used far more than usual."""
+    return bursts.word_bursts(Feed(spark, tables_dir).words())
+
+
 def shared_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages that matched posts link to, with posts, authors and first time."""
     return discovery.shared_links(Feed(spark, tables_dir).matched())

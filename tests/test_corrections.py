@@ -8,7 +8,7 @@ import posixpath
 import pytest
 from pyspark.sql import functions as F
 
-from tagstream.operators import graph, merge, pairs
+from tagstream.operators import accounts, graph, merge, pairs
 from tagstream.operators.words import compat_line_words
 from tagstream.sources.tables import RAW_POST_SCHEMA
 from tagstream.sources.terms import Term, matches_terms
@@ -57,3 +57,18 @@ def test_merge_keeps_only_the_newest_delivery(spark, tmp_dir):
     assert merged(old, old) == [(0, "spark"), (1, "cat")]
     assert merged(unmatched, old) == []  # the old delivery stays replaced
     assert merged(batch("#spark cats", 1.5), moved, moved) == [(0, "spark"), (1, "dog")]
+
+
+def test_merge_starts_with_posts_that_match_nothing(spark, tmp_dir):
+    # Made-up deliveries of two posts, the first without a tracked term.
+    table = posixpath.join(tmp_dir, "quiet-day")
+    now = dt.datetime(2026, 3, 1, 12)
+    post = lambda i, text: spark.createDataFrame(
+        [(i, "Sun Mar 01 10:00:00 +0000 2026", text, (1, "ann"), None, None, now)], RAW_POST_SCHEMA)
+    requests = spark.createDataFrame([(1,)], "user_id long")
+    merge.merge_words(spark, table, post(1, "nothing"), TERMS, [])
+    assert merge.read_words_table(spark, table).count() == 0
+    assert [tuple(r) for r in accounts.erase_accounts(spark, table, post(1, "nothing"), requests).collect()] == [(1, 0, 0)]
+    merge.merge_words(spark, table, post(1, "still nothing"), TERMS, [])
+    merge.merge_words(spark, table, post(2, "#spark cats"), TERMS, [])
+    assert sorted(r.word for r in merge.read_words_table(spark, table).collect()) == ["cat", "spark"]
