@@ -2,7 +2,9 @@
 
 Both work in rounds over an edge table.  What nodes learn of their neighbours
 is summed by key before it is shuffled, so a viral account with millions of
-reposters is never one row or one task.  The driver sees one number a round.
+reposters is never one row or one task.  Every round is stored as a table: that cuts
+lineage and tells the next round's joins its size.  The driver sees one number
+a round.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagstream.session import enable_checkpoints
+from tagstream.session import stored
 
 #: A level ends when a pair of rounds raises modularity by less than this.
 LEAST_GAIN = 0.005
@@ -71,21 +73,20 @@ def communities(edges: DataFrame, least_gain: float = LEAST_GAIN) -> DataFrame:
     community``, named by the smallest node in it.  Loops and repeated edges
     are summed; no edges give no rows.
     """
-    enable_checkpoints(edges.sparkSession)
-    edges = both_ways(edges).groupBy("a", "b").agg(F.sum("weight").alias("weight")).checkpoint()
+    edges = stored(both_ways(edges).groupBy("a", "b").agg(F.sum("weight").alias("weight")), "edges")
     total = edges.agg(F.sum("weight")).first()[0]
     members = edges.select(F.col("a").alias("node")).distinct().withColumn("community", F.col("node"))
     reached, level = None, 0
     while total:
         level += 1
-        labels = edges.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree")).withColumn(
-            "community", F.col("node")).checkpoint()
+        labels = stored(edges.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree")).withColumn(
+            "community", F.col("node")), "labels")
         before = modularity(edges, labels) if reached is None else reached
         best, score, turns = labels, before, 0
         while True:
             half = F.xxhash64("node", F.lit(level), F.lit(turns)) % 2 == 0
-            labels = _moved(edges, labels, total, half).checkpoint()
-            labels = _moved(edges, labels, total, ~half).checkpoint()
+            labels = stored(_moved(edges, labels, total, half), "labels")
+            labels = stored(_moved(edges, labels, total, ~half), "labels")
             turns += 1
             found = modularity(edges, labels)
             gained, improved = found - score, found > score
@@ -96,11 +97,11 @@ def communities(edges: DataFrame, least_gain: float = LEAST_GAIN) -> DataFrame:
         if score - before < least_gain:
             break
         reached = score
-        members = members.withColumnRenamed("community", "at").join(
-            best.select(F.col("node").alias("at"), "community"), "at").select("node", "community").checkpoint()
+        members = stored(members.withColumnRenamed("community", "at").join(
+            best.select(F.col("node").alias("at"), "community"), "at").select("node", "community"), "members")
         side = lambda node, name: best.select(F.col("node").alias(node), F.col("community").alias(name))
-        edges = (edges.join(side("a", "from"), "a").join(side("b", "to"), "b")
-                 .groupBy(F.col("from").alias("a"), F.col("to").alias("b")).agg(F.sum("weight").alias("weight")).checkpoint())
+        edges = stored(edges.join(side("a", "from"), "a").join(side("b", "to"), "b")
+                       .groupBy(F.col("from").alias("a"), F.col("to").alias("b")).agg(F.sum("weight").alias("weight")), "edges")
     smallest = members.groupBy("community").agg(F.min("node").alias("name"), F.count("*").alias("size"))
     return members.join(smallest, "community").select("node", F.col("name").alias("community"), "size")
 
@@ -119,18 +120,17 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     neighbours' estimates are counted by value, so a node with any number of
     ties stays small.
     """
-    enable_checkpoints(edges.sparkSession)
-    links = edges.select("a", "b").union(edges.select("b", "a")).checkpoint()
-    state = links.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("ties")).withColumn(
-        "core", F.col("ties")).checkpoint()
+    links = stored(edges.select("a", "b").union(edges.select("b", "a")), "ties")
+    state = stored(links.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("ties")).withColumn(
+        "core", F.col("ties")), "cores")
     above = Window.partitionBy("node").orderBy(F.desc("value"))
     while True:
         offers = (links.join(state.select(F.col("node").alias("b"), F.col("core").alias("offer")), "b")
                   .groupBy(F.col("a").alias("node"), F.col("offer").alias("value")).agg(F.count("*").alias("times")))
         supported = offers.withColumn("reached", F.sum("times").over(above)).groupBy("node").agg(
             F.max(F.least("value", "reached")).alias("supported"))
-        after = state.join(supported, "node").select(
-            "node", "ties", F.least("core", "supported").alias("core"), F.col("core").alias("previous")).checkpoint()
+        after = stored(state.join(supported, "node").select(
+            "node", "ties", F.least("core", "supported").alias("core"), F.col("core").alias("previous")), "cores")
         changed = after.where("core < previous").limit(1).count()
         state = after.drop("previous")
         if not changed:
