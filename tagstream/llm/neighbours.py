@@ -15,6 +15,7 @@ than another.  Parts are dealt out in chunks of bounded size.
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -168,6 +169,19 @@ def _matrix(column) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def learnt_router(sample: DataFrame, levels: int = LEVELS, found_share: float = FOUND_SHARE) -> Router:
+    """Train a router on ``sample(embedding)`` in one task; only the network reaches the driver."""
+
+    def learn(batches):
+        parts = [_matrix(batch.column(0)) for batch in batches if len(batch)]
+        router = train_router(np.concatenate(parts) if parts else np.empty((0, 1)), levels, found_share)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(router)])], ["router"])
+
+    # Sorted, so that a sample always gives the same network.
+    learnt = sample.repartition(1).sortWithinPartitions("embedding").mapInArrow(learn, "router binary").first()
+    return pickle.loads(learnt.router) if learnt else train_router(np.empty((0, 1)))
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, sample: int = SAMPLE,
                        levels: int = LEVELS, found_share: float = FOUND_SHARE, chunk: int = CHUNK) -> DataFrame:
     """For each query row of ``vectors(vec_id, embedding)``, its ``k`` nearest other rows found.
@@ -183,9 +197,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, sample
     first = Window.partitionBy("embedding").orderBy("vec_id")
     points = (clean.withColumn("n", F.dense_rank().over(first)).where(F.col("n") <= k + 1)
               .groupBy("embedding").agg(F.sort_array(F.collect_set("vec_id")).alias("ids")))
-    chosen = clean.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").distinct().toArrow()
-    shared = spark.sparkContext.broadcast(
-        train_router(_matrix(chosen.column(0)) if len(chosen) else np.empty((0, 1)), levels, found_share))
+    chosen = clean.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").distinct()
+    shared = spark.sparkContext.broadcast(learnt_router(chosen, levels, found_share))
 
     def file(batches):
         for batch in batches:
