@@ -2,8 +2,8 @@
 
 Such a tokenizer never joins characters across a space, so a text's ids are
 its words' ids in a row.  Natural text repeats its words, so each Python
-worker remembers the ids of words it has seen (up to a fixed number) and calls
-the tokenizers library only for new ones.
+worker remembers the ids of words it has seen, in a bounded part of its memory,
+and calls the tokenizers library only for others.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ import string
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-REMEMBERED_WORDS = 1_000_000
+#: Memory for remembered words, and what one takes besides its letters and ids.
+REMEMBERED_BYTES, WORD_BYTES = 48 << 20, 180
 
 
 class WordIds(dict):
@@ -25,6 +26,7 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.room = REMEMBERED_BYTES
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.pack = lambda ids: np.array(ids, "<u4").tobytes()
         # Does the tokenizer lower-case a run of ASCII letters, keep it whole, and cut a mark behind it?
@@ -40,7 +42,9 @@ class WordIds(dict):
             ids = self[word[:-1]] + self[word[-1]]
         else:
             ids = self.pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        if len(self) < REMEMBERED_WORDS:
+        size = WORD_BYTES + len(word) + len(ids)
+        if size <= self.room:
+            self.room -= size
             self[word] = ids
         return ids
 
