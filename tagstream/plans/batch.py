@@ -178,6 +178,13 @@ def daily_digest(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
         "day", "rank", "post_id", "screen_name", F.col("effective_text").alias("text"), "gain")
 
 
+def recurring_phrases(spark: SparkSession, tables_dir: str, track: str = DEFAULT_TRACK, min_authors: int = 5) -> DataFrame:
+    """Phrases of three words or more that many authors write in their own matched posts."""
+    own = Feed(spark, tables_dir, track=track).matched().where(F.col("kind") == ORIGINAL)
+    words = own.select("post_id", "screen_name", tokenize(clean_text_expr()).alias("words"))
+    return passages.recurring_phrases(words, min_authors)
+
+
 def word_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each plain word of the matched posts was used far more than usual."""
     return bursts.word_bursts(Feed(spark, tables_dir).words())

@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tagstream.functions.text import clean_text, tokenize
 from tagstream.operators import accounts, communities, passages
 from tagstream.plans import batch
 from tagstream.plans.feed import Feed
@@ -132,3 +133,34 @@ def test_passages_that_touch_or_repeat(spark):
     found = {tuple(r) for r in passages.quoted_passages(frame, 3).collect()}
     assert found == copied(posts, 3) == {(3, 1, 6, "a b c e f g", 1), (3, 8, 3, "d a b", 1)}
     assert passages.quoted_passages(frame.limit(0)).count() == 0
+
+
+def phrases_of_many(posts, least):
+    """Every run of three words or more with its authors and posts, without those that a longer one explains."""
+    authors, ids = collections.defaultdict(set), collections.defaultdict(set)
+    for post_id, name, words in posts:
+        for i, j in itertools.combinations(range(len(words) + 1), 2):
+            if name is not None and j - i >= 3:
+                authors[tuple(words[i:j])].add(name)
+                ids[tuple(words[i:j])].add(post_id)
+    often = {p: len(a) for p, a in authors.items() if len(a) >= least}
+    explained = {part for p, a in often.items() for part in (p[1:], p[:-1]) if often.get(part) == a}
+    return {(" ".join(p), a, len(ids[p])) for p, a in often.items() if p not in explained}
+
+
+def test_recurring_phrases(spark, sf001):
+    # Made-up posts: slogans of different length, a phrase twice in one post, a post delivered twice.
+    slogan = "count every vote now or never".split()
+    posts = [(i, f"u{i % 9}", ["w%d" % (i % 5)] + slogan[:3 + i // 3 % 4] * (1 + i % 2)) for i in range(40)]
+    posts += posts[:3] + [(99, None, slogan), (100, "u1", []), (101, "u2", slogan[:2])]
+    frame = spark.createDataFrame(posts, "post_id long, screen_name string, words array<string>")
+    rows = passages.recurring_phrases(frame, 4).collect()
+    assert {tuple(r) for r in rows} == phrases_of_many(posts, 4) and len(rows) == len(set(rows)) > 5
+    assert passages.recurring_phrases(frame.limit(0)).count() == 0
+    given = {(r.post_id, r.screen_name, tuple(r.tokens)) for r in batch.track_filter(spark, sf001).where(
+        "kind = 'isTweet'").select("post_id", "screen_name", tokenize(clean_text(F.col("effective_text"))).alias("tokens")).collect()}
+    short = [(i, name, words) for i, name, words in given if len(words) < 100]
+    frame = spark.createDataFrame([(i, name, list(words)) for i, name, words in short], frame.schema)
+    found = {tuple(r) for r in passages.recurring_phrases(frame).collect()}
+    assert len(found) > 5 and found == phrases_of_many(short, 5)
+    assert batch.recurring_phrases(spark, sf001).count() >= len(found)
