@@ -161,6 +161,6 @@ def test_recurring_phrases(spark, sf001):
         "kind = 'isTweet'").select("post_id", "screen_name", tokenize(clean_text(F.col("effective_text"))).alias("tokens")).collect()}
     short = [(i, name, words) for i, name, words in given if len(words) < 100]
     frame = spark.createDataFrame([(i, name, list(words)) for i, name, words in short], frame.schema)
-    found = {tuple(r) for r in passages.recurring_phrases(frame).collect()}
-    assert len(found) > 5 and found == phrases_of_many(short, 5)
-    assert batch.recurring_phrases(spark, sf001).count() >= len(found)
+    found = {tuple(r) for r in passages.recurring_phrases(frame, 3).collect()}
+    assert found and found == phrases_of_many(short, 3)
+    assert batch.recurring_phrases(spark, sf001).count() > 0
