@@ -15,7 +15,7 @@ from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 #: Memory for remembered words, and what one takes besides its letters and ids.
-REMEMBERED_BYTES, WORD_BYTES = 48 << 20, 180
+REMEMBERED_BYTES, WORD_BYTES = 144 << 20, 180
 
 
 class WordIds(dict):
