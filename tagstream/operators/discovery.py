@@ -1,13 +1,14 @@
-"""Finding things in the conversation: shared links, hashtags worth tracking, and posts by keyword."""
+"""Finding things in the conversation: shared links, hashtags worth tracking, posts by keyword, words that set tracks apart."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagstream.functions.text import normalize_text_tokens
+from tagstream.operators.words import post_words
 from tagstream.session import stored
 from tagstream.sources.terms import Term, matches_terms
 
@@ -89,3 +90,39 @@ def post_search(raw: DataFrame, queries: DataFrame, stop_words: Iterable[str], k
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
         .select("term_id", "rank", "post_id", "score")
     )
+
+
+def track_contrast(posts: DataFrame, terms: list[Term], stop_words: Iterable[str]) -> DataFrame:
+    """Per track and plain word: in how many of its posts and of all others it occurs, and how telling that is.
+
+    The score is the difference of the word's log odds inside and outside the
+    track, in standard errors, with the word's use in all posts as prior; it
+    is null where no other word was used.  Repeats and redeliveries of a post
+    don't count again.
+    """
+    tracks = sorted({t.track for t in terms})
+    if not tracks:
+        return posts.sparkSession.createDataFrame(
+            [], "track string, word string, posts bigint, other_posts bigint, score double")
+    in_track = [f"in_{i}" for i in range(len(tracks))]
+    matches = posts.select("post_id", *(
+        F.coalesce(matches_terms(F.col("effective_text"), [t.normalized for t in terms if t.track == track]),
+                   F.lit(False)).alias(name) for track, name in zip(tracks, in_track)))
+    members = matches.groupBy("post_id").agg(*(F.max(name).alias(name) for name in in_track))
+    used = post_words(posts, stop_words).where("not is_hashtag").select("post_id", "word").distinct()
+    counts = stored(used.join(members, "post_id").groupBy("word").agg(
+        F.count("*").alias("all_posts"), *(F.count_if(name).alias(name) for name in in_track)), "track-word-counts")
+    everything, *inside = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("all_posts", *in_track))).first()
+
+    rows = counts.select("word", "all_posts", F.explode(F.array(*(
+        F.struct(F.lit(track).alias("track"), F.col(name).alias("posts"), F.lit(total).cast("bigint").alias("total"))
+        for track, name, total in zip(tracks, in_track, inside)))).alias("t")).select(
+        "t.*", "word", "all_posts", (F.col("all_posts") - F.col("t.posts")).alias("other_posts"))
+
+    def log_odds(uses: str, total: Column) -> Column:
+        smoothed = F.col(uses) + F.col("all_posts")
+        return F.ln(F.try_divide(smoothed, total + everything - smoothed))
+
+    error = F.sqrt(1 / (F.col("posts") + F.col("all_posts")) + 1 / (F.col("other_posts") + F.col("all_posts")))
+    score = (log_odds("posts", F.col("total")) - log_odds("other_posts", everything - F.col("total"))) / error
+    return rows.select("track", "word", "posts", "other_posts", score.alias("score"))

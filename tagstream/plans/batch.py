@@ -8,13 +8,17 @@ output location.  ``tables_dir`` holds ``raw_posts``, ``landed_lines``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.functions.records import format_records
 from tagstream.functions.text import ORIGINAL, normalize_text_tokens, tokenize
 from tagstream.functions.porter import stem_tokens
-from tagstream.operators import accounts, bursts, communities, counts, digest, discovery, pairs, passages, posts, sketches
+from tagstream.operators import (
+    accounts, archive, bursts, communities, counts, digest, discovery, hashtags, pairs, passages, posts, release, sketches,
+)
 from tagstream.operators.models import earliest_delivery
 from tagstream.operators.pairs import kept_words
 from tagstream.operators.graph import connected_components, pagerank
@@ -108,6 +112,11 @@ def coordinated_reposters(spark: SparkSession, tables_dir: str, window_seconds:
     return accounts.coordinated_reposters(Feed(spark, tables_dir).raw, window_seconds, min_originals)
 
 
+def outreach_accounts(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k accounts to contact to reach as many different reposting accounts as possible."""
+    return accounts.outreach_accounts(Feed(spark, tables_dir).raw, k)
+
+
 def lookalike_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Different accounts whose screen names are equal or one character apart."""
     return accounts.lookalike_accounts(Feed(spark, tables_dir).raw)
@@ -140,6 +149,12 @@ def post_search(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return discovery.post_search(feed.raw, tables.tracked_terms(spark, tables_dir), feed.stops, k)
 
 
+def track_contrast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words that set the posts of each track apart from all others."""
+    feed = Feed(spark, tables_dir)
+    return discovery.track_contrast(feed.posts(), feed.all_terms, feed.stops)
+
+
 # ----- matched posts ---------------------------------------------------------
 
 def hourly_post_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,6 +312,24 @@ def write_word_backfill(spark: SparkSession, tables_dir: str, output: str,
      .write.mode("overwrite").partitionBy("day").parquet(output))
 
 
+def research_release(spark: SparkSession, tables_dir: str, track: str = DEFAULT_TRACK, stop_list: str = DEFAULT_LIST,
+                     secret: bytes | None = None, min_authors: int = 5) -> DataFrame:
+    """The words of matched posts for publication: coded authors and posts, no mentions, no rare words.
+
+    Without a ``secret`` a new one is drawn and forgotten, so nobody can link
+    the codes to ids or to another release.
+    """
+    feed = Feed(spark, tables_dir, track=track, stop_list=stop_list)
+    matched = feed.matched(keep=("user",)).withColumn("user_id", F.col("user.id"))
+    return release.research_release(matched, feed.stops, secret or os.urandom(32), min_authors)
+
+
+def write_research_release(spark: SparkSession, tables_dir: str, output: str, secret: bytes, **options) -> None:
+    """Write the release table, in an order that tells nothing about the order of its source."""
+    research_release(spark, tables_dir, secret=secret, **options).orderBy("post", "pos").write.mode(
+        "overwrite").parquet(output)
+
+
 def word_stream_compat(spark: SparkSession, tables_dir: str, track: str = DEFAULT_TRACK,
                        stop_list: str = DEFAULT_LIST) -> DataFrame:
     """Word rows under the compat string rules (first line, single spaces, empty words kept)."""
@@ -382,6 +415,11 @@ def hashtag_graph_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pagerank(both).select(F.col("node").alias("hashtag"), "rank")
 
 
+def hashtag_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hashtag as the words that it runs together."""
+    return hashtags.hashtag_words(tokenize_text(spark, tables_dir))
+
+
 def hashtag_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected clusters of the hashtag co-occurrence graph."""
     words = Feed(spark, tables_dir).words()
@@ -421,6 +459,19 @@ def landed_post_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.accepted_posts(landed.parse_landed(tables.landed_lines(spark, tables_dir)))
 
 
+def post_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post delivered, landed in files or known from reposts, once and as complete as possible."""
+    parsed = landed.parse_landed(tables.landed_lines(spark, tables_dir))
+    return archive.post_archive(tables.raw_posts(spark, tables_dir), landed.accepted_posts(parsed))
+
+
+def write_post_archive(spark: SparkSession, tables_dir: str, output: str, quarantine_output: str) -> None:
+    """Write the archive, and the landed lines that were rejected with their file and line number."""
+    post_archive(spark, tables_dir).write.mode("overwrite").parquet(output)
+    parsed = landed.parse_landed(tables.landed_lines(spark, tables_dir))
+    landed.quarantined_lines(parsed).write.mode("overwrite").parquet(quarantine_output)
+
+
 def write_landed_posts(lines: DataFrame, posts_output: str, quarantine_output: str) -> None:
     """Parse landed lines once, write the posts table and the quarantine table."""
     parsed = landed.parse_landed(lines).persist()
