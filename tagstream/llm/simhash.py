@@ -5,12 +5,12 @@ at most a few bits are linked, and links are followed to whole groups.
 
 Only different fingerprints are compared, so exact copies cost nothing.  With
 a distance of r, the 64 bits are cut into r + 1 blocks: two near
-fingerprints agree on a whole block, so each visits one shard per block.  A shard that
-is still large is split around a vantage point: fingerprints nearer than the
-median distance go one way, farther ones the other, and by the triangle bound
-only those within r / 2 of the boundary must visit both.  The same split
-prunes the search inside a shard.  Tasks return the links that hold a shard's
-groups together, never all pairs.
+fingerprints agree on a whole block, so each visits one shard per block.  A
+vantage-point tree finds the near ones of a shard: each node parts fingerprints
+by their distance from one of them, and by the triangle bound only those at the
+boundary can be near across it.  A shard too large for a task is first split in
+the same way, and fingerprints at the boundary visit both halves.  Tasks return
+the links that hold a shard's groups together, never all pairs.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
 SHARD_FINGERPRINTS = 100_000
-LEAF_FINGERPRINTS = 2_048
+#: Pairs of fingerprints that are compared in one step.
+BLOCK_PAIRS = 4_000_000
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -65,42 +66,67 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
         work, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, code bigint")
 
 
-def group_labels(codes: np.ndarray, distance: int) -> np.ndarray:
-    """For each of some different codes, the position of the first code of its group.
+def bits_apart(codes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(codes ^ others)
 
-    Compares blocks of rows with all others and spreads the lowest label until
-    nothing changes, so memory stays small however many codes are near.
-    """
-    labels = np.arange(len(codes))
-    rows = max(1, 4_000_000 // max(1, len(codes)))
-    while True:
-        lowest = labels.copy()
-        for i in range(0, len(codes), rows):
-            near = np.bitwise_count(codes[i:i + rows, None] ^ codes[None, :]) <= distance
-            lowest[i:i + rows] = np.where(near, labels[None, :], len(codes)).min(axis=1)
-        lowest = lowest[lowest]
-        if (lowest == labels).all():
-            return labels
-        labels = lowest
 
+class _Forest:
+    """Groups of positions, and the links that join them; a link inside a group is never kept."""
+
+    def __init__(self, size: int):
+        self.parent, self.links = list(range(size)), []
 
-def halves(codes: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Split codes around a vantage point; every near pair lies whole in one of the halves."""
-    away = np.bitwise_count(codes ^ codes[len(codes) // 2]).astype(np.int64)
-    middle = int(np.median(away))
-    return codes[away <= middle + distance // 2], codes[away > middle + distance // 2 - distance]
+    def root(self, at: int) -> int:
+        while self.parent[at] != at:
+            self.parent[at] = at = self.parent[self.parent[at]]
+        return at
+
+    def connect(self, rows: np.ndarray, columns: np.ndarray, near: np.ndarray) -> None:
+        """Put every row and column that are ``near`` into one group, whatever their number."""
+        has_near, is_near = near.any(axis=1), near.any(axis=0)
+        rows, columns, near = rows[has_near], columns[is_near], near[has_near][:, is_near]
+        while len(rows):
+            groups = np.array([self.root(i) for i in columns.tolist()])
+            apart = near & (np.array([self.root(i) for i in rows.tolist()])[:, None] != groups)
+            still = apart.any(axis=1)
+            rows, near = rows[still], near[still]
+            for i, j in zip(rows.tolist(), columns[apart[still].argmax(axis=1)].tolist()):
+                a, b = self.root(i), self.root(j)
+                if a != b:
+                    self.parent[a] = b
+                    self.links.append((i, j))
 
 
 def shard_links(codes: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links (code, first code of its group) that connect the near codes of a shard."""
-    if len(codes) > LEAF_FINGERPRINTS:
-        near, far = halves(codes, distance)
-        if max(len(near), len(far)) < 0.65 * len(codes):  # else the overlap costs more than the split saves
-            found = [shard_links(half, distance) for half in (near, far)]
-            return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
-    labels = group_labels(codes, distance)
-    linked = labels != np.arange(len(codes))
-    return codes[linked], codes[labels[linked]]
+    """Links that connect the near ones among some different codes, found by a vantage-point tree.
+
+    Every node compares its vantage point with the codes below it and halves
+    them by that distance.  By the triangle bound, codes of different halves
+    can only be near if their distances from the vantage point differ by at
+    most ``distance``, so just those meet; all other pairs are never compared.
+    """
+    forest, nodes = _Forest(len(codes)), [np.arange(len(codes))]
+    while nodes:
+        below = nodes.pop()
+        if len(below) < 2:
+            continue
+        vantage, below = below[:1], below[1:]
+        away = bits_apart(codes[below], codes[vantage]).astype(np.int64)
+        if away.min() <= distance:
+            forest.connect(below, vantage, (away <= distance)[:, None])
+        middle = np.sort(away)[(len(away) - 1) // 2]
+        inner = away <= middle
+        nodes += [below[inner], below[~inner]]
+        # Codes at two distances from the vantage point are at least their difference apart.
+        for at in range(middle - distance + 1, middle + 1):
+            inside, outside = below[away == at], below[~inner & (away <= at + distance)]
+            step = max(1, BLOCK_PAIRS // max(1, len(outside)))
+            for i in range(0, len(inside) if len(outside) else 0, step):
+                near = bits_apart(codes[inside[i:i + step], None], codes[outside]) <= distance
+                if near.any():
+                    forest.connect(inside[i:i + step], outside, near)
+    ends = np.array(forest.links, np.int64).reshape(-1, 2)
+    return codes[ends[:, 0]], codes[ends[:, 1]]
 
 
 def block_masks(distance: int) -> list[int]:
