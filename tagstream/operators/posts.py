@@ -8,11 +8,13 @@ combine, so a hot author or a viral original never lands whole in one task.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagstream.functions.text import parse_post_time, post_kind
-from tagstream.sources.terms import Term, matches_terms, term_pattern
+from tagstream.sources.terms import Term, found_terms, matches_terms
 
 POST_COLUMNS = [
     "post_id", "screen_name", "created_at", "text", "reposted_text", "effective_text", "kind",
@@ -45,33 +47,26 @@ def track_filter(posts: DataFrame, terms: list[Term]) -> DataFrame:
 def track_term_matches(posts: DataFrame, terms: list[Term]) -> DataFrame:
     """For every term row: matching post rows, distinct posts and distinct authors.
 
-    Each distinct spelling is tested once per post; the matches are exploded to
-    (spelling, post) pairs and counted with partial aggregation.
+    Every post is searched for all terms at once; the (spelling, post) pairs
+    found are counted with partial aggregation.
     """
-    spark = posts.sparkSession
-    spellings = sorted({t.normalized for t in terms})
-    lowered = F.lower(F.col("effective_text"))
-    hits = F.array_compact(
-        F.array(*[
-            F.when(lowered.rlike(term_pattern([s])), F.lit(i)) for i, s in enumerate(spellings)
-        ])
-    )
+    spellings = [t.normalized for t in terms]
     per_spelling = (
-        posts.select("post_id", "screen_name", F.explode(hits).alias("spelling_id"))
-        .groupBy("spelling_id")
+        posts.select("post_id", "screen_name",
+                     F.explode(found_terms(F.col("effective_text"), spellings)).alias("normalized"))
+        .groupBy("normalized")
         .agg(
             F.count(F.lit(1)).alias("posts"),
             F.count_distinct("post_id").alias("distinct_posts"),
             F.count_distinct("screen_name").alias("authors"),
         )
     )
-    index = {s: i for i, s in enumerate(spellings)}
-    term_rows = spark.createDataFrame(
-        [(t.term_id, t.track, t.term, index[t.normalized]) for t in terms],
-        "term_id bigint, track string, term string, spelling_id int",
+    term_rows = posts.sparkSession.createDataFrame(
+        [(t.term_id, t.track, t.term, t.normalized) for t in terms],
+        "term_id bigint, track string, term string, normalized string",
     )
     return (
-        term_rows.join(F.broadcast(per_spelling), "spelling_id", "left")
+        term_rows.join(F.broadcast(per_spelling), "normalized", "left")
         .select(
             "term_id", "track", "term",
             *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
@@ -80,31 +75,33 @@ def track_term_matches(posts: DataFrame, terms: list[Term]) -> DataFrame:
     )
 
 
+def _micros(moment) -> int | None:
+    return None if moment is None else round(moment.timestamp() * 1_000_000)
+
+
 def track_window_filter(posts: DataFrame, terms: list[Term]) -> DataFrame:
     """One row per (post row, track) with at least one term active at the post's time.
 
     A term counts when ``added_at <= created_at`` and it was not removed by
     then.  ``terms`` is the number of distinct normalized counting terms.
-    Everything is evaluated per row with literal patterns: no shuffle.
+    Everything is evaluated per row, with the terms' times as a constant: no shuffle.
     """
-    spellings = sorted({t.normalized for t in terms})
-    lowered = F.lower(F.col("effective_text"))
-    matched = {s: lowered.rlike(term_pattern([s])) for s in spellings}
-    created = F.col("created_at")
-    tracks = sorted({t.track for t in terms})
-    per_track = []
-    for track in tracks:
-        counting = []
-        for t in (t for t in terms if t.track == track):
-            active = F.lit(t.added_at).cast("timestamp") <= created
-            if t.removed_at is not None:
-                active = active & (created < F.lit(t.removed_at).cast("timestamp"))
-            counting.append(F.when(matched[t.normalized] & active, F.lit(t.normalized)))
-        n = F.size(F.array_distinct(F.array_compact(F.array(*counting))))
-        per_track.append(F.struct(F.lit(track).alias("track"), n.cast("int").alias("terms")))
-    eligible = posts.where(created.isNotNull() & F.col("effective_text").isNotNull())
-    exploded = eligible.select(*POST_COLUMNS, F.explode(F.array(*per_track)).alias("t"))
-    return exploded.where(F.col("t.terms") > 0).select(*POST_COLUMNS, "t.track", "t.terms")
+    times: dict[str, list[dict]] = {}
+    for t in terms:
+        times.setdefault(t.normalized, []).append(
+            {"track": t.track, "term": t.normalized, "since": _micros(t.added_at), "until": _micros(t.removed_at)})
+    known = F.from_json(F.lit(json.dumps(times)),
+                        "map<string, array<struct<track: string, term: string, since: bigint, until: bigint>>>")
+    created = F.unix_micros("created_at")
+    found = F.transform(found_terms(F.col("effective_text"), list(times)), lambda s: F.element_at(known, s))
+    active = F.filter(F.flatten(found), lambda t: (t["since"] <= created) & (
+        t["until"].isNull() | (created < t["until"])))
+    eligible = posts.where(F.col("created_at").isNotNull() & F.col("effective_text").isNotNull())
+    per_track = eligible.select(*POST_COLUMNS, active.alias("active")).select(
+        "*", F.explode(F.array_distinct("active.track")).alias("track"))
+    own = F.filter("active", lambda t: t["track"] == F.col("track"))
+    return per_track.select(
+        *POST_COLUMNS, "track", F.size(F.array_distinct(F.transform(own, lambda t: t["term"]))).alias("terms"))
 
 
 def posts_dedup(raw: DataFrame) -> DataFrame:

@@ -4,9 +4,7 @@
   HLL sketches, which are built per post and unioned per group, so a hashtag
   used by most posts is combined map-side and never expands into
   (hashtag, word) rows.
-* Heavy hitters use mergeable Misra-Gries summaries: one pass builds a
-  summary per partition, and summaries are merged up a tree of bounded
-  fan-in, so no task ever holds more than ``fan_in`` summaries.
+* Heavy hitters use Spark's frequent-item sketches, merged in two steps.
 * Quantiles use Spark's ``percentile_approx`` (a mergeable quantile sketch).
 * Sampling keeps a post when a seeded 64-bit hash of its id falls below p,
   which is an independent Bernoulli draw per post that every delivery of the
@@ -17,14 +15,11 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.functions.text import utc_day, word_count_expr
 
-_SUMMARY_SCHEMA = "g long, word string, count long, n long"
-
 
 def approx_distinct_authors_per_day(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (
@@ -56,73 +51,23 @@ def approx_distinct_words_per_hashtag(words: DataFrame, lg_k: int = 14) -> DataF
     )
 
 
-def _reduce_counts(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction: keep at most ``capacity`` counters."""
-    counts = counts[counts > 0]
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def approx_top_words(words: DataFrame, phi: float = 0.005, eps: float = 0.0005,
-                     fan_in: int = 32) -> DataFrame:
+def approx_top_words(words: DataFrame, phi: float = 0.005, eps: float = 0.0005, merged: int = 64) -> DataFrame:
     """Words whose share of all word rows is at least ``phi``, with estimated counts.
 
-    Each summary keeps ``k = ceil(1 / eps)`` counters, so every merged count
-    undercounts by at most ``eps * N``.  Words are reported when their count is
-    at least ``(phi - eps) * N``, and the estimate adds ``eps * N / 2``.
+    A sketch overcounts a word by at most ``eps`` of all rows, so none is
+    missed and none below ``phi - eps`` is listed.  Sketches of ``merged``
+    partitions at a time are joined before the last task joins the rest.
+    Without any words nothing is listed.
     """
-    capacity = int(math.ceil(1.0 / eps))
-
-    def summarize(batches):
-        total = 0
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            total += len(batch)
-            vc = batch["word"].value_counts()
-            counts = vc if counts.empty else counts.add(vc, fill_value=0)
-            counts = _reduce_counts(counts.astype("int64"), capacity)
-        out = pd.DataFrame({"g": 0, "word": counts.index.astype(object), "count": counts.values, "n": 0})
-        n_row = pd.DataFrame({"g": [0], "word": [None], "count": [0], "n": [total]})
-        yield pd.concat([out, n_row], ignore_index=True)
-
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = int(pdf["n"].sum())
-        g = int(pdf["g"].iloc[0]) if len(pdf) else 0
-        words_only = pdf[pdf["word"].notna()]
-        counts = _reduce_counts(words_only.groupby("word")["count"].sum().astype("int64"), capacity)
-        out = pd.DataFrame({"g": g, "word": counts.index.astype(object), "count": counts.values, "n": 0})
-        n_row = pd.DataFrame({"g": [g], "word": [None], "count": [0], "n": [total]})
-        return pd.concat([out, n_row], ignore_index=True)
-
-    summaries = (
-        words.select("word")
-        .mapInPandas(summarize, _SUMMARY_SCHEMA)
-        .withColumn("g", F.spark_partition_id().cast("long"))
-    )
-    groups = max(words.rdd.getNumPartitions(), 1)
-    while groups > 1:
-        summaries = (
-            summaries.withColumn("g", F.floor(F.col("g") / fan_in))
-            .groupBy("g").applyInPandas(merge, _SUMMARY_SCHEMA)
-        )
-        groups = int(math.ceil(groups / fan_in))
-
-    def report(pdf: pd.DataFrame) -> pd.DataFrame:
-        merged = merge(pdf)
-        total = int(merged["n"].sum())
-        hits = merged[merged["word"].notna()]
-        hits = hits[hits["count"] >= (phi - eps) * total]
-        return pd.DataFrame({
-            "word": hits["word"].astype(object),
-            "estimate": hits["count"].astype("float64") + eps * total / 2.0,
-        })
-
+    tracked = math.ceil(4 / eps)  # the sketch's error is at most 3.5 / its counters
+    most = math.ceil(1 / (phi - eps))
+    parts = words.groupBy(F.floor(F.spark_partition_id() / merged).alias("part")).agg(
+        F.count("word").alias("n"), F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"))
     return (
-        summaries.withColumn("g", F.lit(0).cast("long"))
-        .groupBy("g").applyInPandas(report, "word string, estimate double")
+        parts.groupBy(F.lit("all")).agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+        .select("n", F.expr(f"inline(approx_top_k_estimate(sketch, {most}))"))
+        .where(F.col("count") >= phi * F.col("n"))
+        .select(F.col("item").alias("word"), F.col("count").cast("double").alias("estimate"))
     )
 
 

@@ -12,6 +12,8 @@ task and evaluates JVM-side.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,3 +75,35 @@ def term_pattern(normalized_terms: list[str]) -> str:
 def matches_terms(text: Column, normalized_terms: list[str]) -> Column:
     """True when the text mentions any term; null text gives null (never kept)."""
     return F.lower(text).rlike(term_pattern(normalized_terms))
+
+
+def _any_of(terms: list[str]) -> str:
+    """A regex for the longest of some sorted, different terms; common beginnings are read once."""
+    branches = []
+    for _, same in groupby((t for t in terms if t), key=lambda t: t[0]):
+        same = list(same)
+        start = commonprefix(same)
+        rest = _any_of([t[len(start):] for t in same]) if len(same) > 1 else ""
+        branches.append(_escape(start) + rest)
+    return f"(?:{'|'.join(branches)})" + ("" if terms[0] else "?")
+
+
+def found_terms(text: Column, normalized_terms: list[str]) -> Column:
+    """The different terms that a text mentions, those inside longer ones included; null text gives null.
+
+    A text is read once for all terms, unless some begin others, like "city"
+    and "city budget".  Such terms can be found at the same place, so they are
+    put on different levels, with one reading for each.
+    """
+    levels: dict[str, int] = {}
+    for term in sorted(set(normalized_terms) - {""}, key=len):
+        begins = [levels[term[:n]] for n in range(1, len(term))
+                  if term[:n] in levels and not (term[n].isascii() and (term[n].isalnum() or term[n] == "_"))]
+        levels[term] = max(begins, default=0) + 1
+    found = [F.array().cast("array<string>")]
+    for level in sorted(set(levels.values())):
+        terms = sorted(t for t in levels if levels[t] == level)
+        # Nothing is consumed, so terms that overlap are all found.
+        pattern = f"{_EDGE_BEFORE}(?=({_any_of(terms)}){_EDGE_AFTER})"
+        found.append(F.regexp_extract_all(F.lower(text), F.lit(pattern), 1))
+    return F.array_distinct(F.concat(*found))
