@@ -26,8 +26,8 @@ from tagstream.llm.subwords import subword_buckets
 PASSAGE_WORDS = 3
 BUCKETS = 1 << 17
 DIMENSIONS = 4
-#: N-grams in a smaller share of the fitted documents are not learnt.
-RAREST_SHARE = 0.02
+#: An n-gram of this share of the fitted documents learns at half speed, rarer ones slower still.
+HALF_SPEED_SHARE = 0.04
 #: At most so many labelled documents of each class are used to fit the model.
 FIT_PER_CLASS = 600
 REMEMBERED_WORDS = 200_000
@@ -113,10 +113,11 @@ def fit(texts: list[str], toxic: list[int], rounds: int = 60, seed: int = 0) ->
     first = np.concatenate([[0], np.cumsum([len(s) for s in starts])[:-1]])
     passage_of = np.repeat(np.arange(len(cuts)), lengths[:, 0].astype(np.int64))
     to_words, to_buckets = _Groups(tokens), _Groups(bucket)
-    # An n-gram of few documents tells nothing but which documents they were; it stays at zero.
+    # An n-gram of few documents may only tell which documents they were, so its vector stays smaller.
     in_documents = np.bincount(np.unique(np.repeat(np.arange(len(split)), [len(x) for x in split]) * len(vocabulary)
                                          + tokens) % len(vocabulary), minlength=len(vocabulary))
-    telling = np.bincount(bucket, in_documents[owner], BUCKETS)[:, None] >= RAREST_SHARE * len(split)
+    documents = np.bincount(bucket, in_documents[owner], BUCKETS)[:, None]
+    trust = (1 / (1 + (HALF_SPEED_SHARE * len(split) / np.maximum(documents, 1)) ** 2)).astype(np.float32)
 
     vectors = np.zeros((BUCKETS, DIMENSIONS), np.float32)
     layer = rng.normal(0, 1, (DIMENSIONS, 2)).astype(np.float32)
@@ -125,7 +126,7 @@ def fit(texts: list[str], toxic: list[int], rounds: int = 60, seed: int = 0) ->
     target = np.eye(2, dtype=np.float32)[labels[doc]]
     learns = ~aside[doc]
     for step in range(rounds):
-        words = _sums(vectors[bucket], word_cuts) / grams
+        words = _sums((vectors * trust)[bucket], word_cuts) / grams
         means = _sums(words[tokens], cuts) / lengths
         logits = means @ layer + bias
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
@@ -137,10 +138,10 @@ def fit(texts: list[str], toxic: list[int], rounds: int = 60, seed: int = 0) ->
             weight[labels[doc] == y] /= max(1.0, weight[labels[doc] == y].sum())
         pull = (odds - target) * weight[:, None]
         from_words = to_words.add_to(np.zeros_like(words), (pull @ layer.T / lengths)[passage_of]) / grams
-        update([to_buckets.add_to(np.zeros_like(vectors), from_words[owner]) * telling, means.T @ pull, pull.sum(axis=0)])
+        update([to_buckets.add_to(np.zeros_like(vectors), from_words[owner]) * trust, means.T @ pull, pull.sum(axis=0)])
 
     difference = layer[:, 1] - layer[:, 0]
-    model = ToxicityModel(vectors @ difference, float(bias[1] - bias[0]), 1.0, 0.0)
+    model = ToxicityModel((vectors * trust) @ difference, float(bias[1] - bias[0]), 1.0, 0.0)
     words = _sums(model.pull[bucket], word_cuts) / grams[:, 0]
     worst = np.maximum.reduceat(_sums(words[tokens], cuts) / lengths[:, 0] + model.bias, first)
     return _calibrated(model, worst[aside], labels[aside])
