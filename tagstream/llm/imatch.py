@@ -29,11 +29,13 @@ IDF_BAND = (math.log(5), math.log(2_000))
 #: A lexicon term is in subset i with probability SHARES[i].
 SHARES = tuple(0.5 ** (3 + i / 4) for i in range(40))
 EMPTY = "0" * 8
+#: All that Python's str.split takes for white space.
+SPACES = r"[\x09-\x0D\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"
 
 
 def terms(text: Column) -> Column:
     """The different lower-cased words of a text, parted by white space."""
-    return F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), "\\s+"))
+    return F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), SPACES))
 
 
 @dataclass
