@@ -164,3 +164,8 @@ def test_recurring_phrases(spark, sf001):
     found = {tuple(r) for r in passages.recurring_phrases(frame, 3).collect()}
     assert found and found == phrases_of_many(short, 3)
     assert batch.recurring_phrases(spark, sf001).count() > 0
+
+
+def test_lookalikes_are_not_broadcast(spark, sf001, capsys):
+    batch.lookalike_accounts(spark, sf001).explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
