@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from porter_paper import stem as paper_stem
-from tagstream.functions.porter import porter_stem
+from tagstream.functions.porter import _steps234, porter_stem
 from tagstream.functions.records import format_records
 from tagstream.functions.text import clean_text, tokenize
 from tagstream.operators.words import words_for_posts
@@ -142,3 +142,14 @@ def test_record_bytes(spark):
     assert got[0] + "\n" == "cat\nUser_1\nMon Jan 01 00:00:07 UTC 2024\n1152921504606846977\nisTweet\n\n\n\n"
     assert got[1] + "\n" == "spark\nUser_1\nMon Jan 01 00:00:07 UTC 2024\n1152921504606846977\nisTweet\nisHashtag\n\n\n"
     assert got[2].count("\n") == 7
+
+
+def test_suffixes_are_looked_for_at_one_place():
+    # A regex that starts at the suffix reads a word once; one that looks for the stem first tries every position.
+    steps = str(_steps234(F.lit("relational")))
+    assert steps.count("(?s)^(?:") == steps.count("regexp_replace(") > 0
+
+
+def test_cleaning_looks_characters_up():
+    # Ranges are tried one by one for every character of a text.
+    assert "a-z" not in str(clean_text(F.lit("Text")))
