@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagstream.functions.porter import porter_stem
-from tagstream.session import enable_checkpoints
 from tagstream.functions.text import (
     REPOST, has_link, remove_stopwords, tokenize, clean_text, utc_day, utc_hour,
 )
+from tagstream.session import enable_checkpoints, stored
 
 
 def _with_day(df: DataFrame) -> DataFrame:
@@ -324,7 +324,9 @@ def author_hashtag_affinity(posts: DataFrame, words: DataFrame, min_posts: int =
     matched posts; lift = share / stream_share.  Pairs with fewer than
     ``min_posts`` posts are left out.
     """
-    tags = words.where(F.col("is_hashtag")).select("post_id", "screen_name", F.col("word").alias("hashtag"))
+    # Stored, as both counts read the uses and finding them means stemming every post.
+    tags = stored(words.where(F.col("is_hashtag")).select(
+        "post_id", "screen_name", F.col("word").alias("hashtag")), "hashtag-uses")
     per_pair = (
         tags.groupBy("screen_name", "hashtag").agg(F.count_distinct("post_id").alias("posts"))
         .where(F.col("posts") >= min_posts)

@@ -155,6 +155,11 @@ def test_sentiment_of_held_out_posts(spark, sf01):
     assert sum(r.label == r.prediction for r in rows) / len(rows) >= 0.75
 
 
+def test_hashtag_affinity_stems_posts_once(spark, sf001):
+    plan = batch.author_hashtag_affinity(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "transform(" not in plan
+
+
 def test_author_hashtag_affinity_matches_brute_force(spark, sf001):
     posts = batch.track_filter(spark, sf001).select("post_id", "screen_name").distinct().collect()
     words = batch.word_backfill(spark, sf001).where("is_hashtag").select("post_id", "screen_name", "word").distinct().collect()
