@@ -125,12 +125,16 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(read_lines(spark.read.text(path)))
 
 
-def stream_landed_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_landed_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                        max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Landed JSON-lines files as a stream of ``(file_name, block_start, line)`` rows.
 
-    Each micro-batch holds whole files; number them with ``number_lines``.
+    Each micro-batch holds whole files; number them with ``number_lines``.  Its
+    size can be bounded by files or by bytes, not by both.  Bytes suit many small files.
     """
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return read_lines(reader.text(path))

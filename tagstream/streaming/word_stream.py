@@ -48,9 +48,10 @@ def word_batch(parsed: DataFrame, terms: list[Term], stop_words: list[str], comp
 
 def start_word_stream(spark: SparkSession, paths: WordStreamPaths, terms: list[Term],
                       stop_words: list[str], trigger_seconds: int = 30, backfill: bool = False,
-                      max_files_per_trigger: int | None = None, compat: bool = False) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None, compat: bool = False,
+                      max_bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Start the word stream; ``backfill=True`` processes what has landed and stops."""
-    lines = landed.stream_landed_files(spark, paths.landing, max_files_per_trigger)
+    lines = landed.stream_landed_files(spark, paths.landing, max_files_per_trigger, max_bytes_per_trigger)
     stamped = lines.withColumn("batch_ms", F.unix_millis(F.current_timestamp()))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
