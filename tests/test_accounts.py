@@ -166,3 +166,10 @@ def test_erasure_on_made_up_posts(spark, tmp_dir):
     assert left() == [14, 14, 15]
     again = {tuple(r) for r in accounts.erase_accounts(spark, table, raw, requests).collect()}
     assert again == {(1, 0, 0), (9, 0, 0)} and left() == [14, 14, 15]
+
+
+def test_a_viral_original_alone_brings_no_accounts_together(spark):
+    # Made-up reposts: everybody shares the viral original 1; only accounts 7 and 8 share another one.
+    rows = [(user, 1, 0) for user in range(50)] + [(user, 100 + user, 0) for user in range(50)] + [(7, 2, 0), (8, 2, 9)]
+    left = accounts.rarer_reposts(spark.createDataFrame(rows, "user_id long, original_id long, at long"), 2)
+    assert {tuple(r) for r in left.collect()} == {row for row in rows if row[1] != 1}
