@@ -111,6 +111,21 @@ def repost_communities(raw: DataFrame) -> DataFrame:
     return communities(repost_ties(raw)).withColumnRenamed("node", "user_id")
 
 
+def supported_cores(links: DataFrame, state: DataFrame) -> DataFrame:
+    """``node, ties, core, previous``: every node's estimate after a look at those of its neighbours.
+
+    The stored estimates are small on disk and many times larger in memory, so
+    the joins are told to shuffle instead of sending them through the driver.
+    """
+    above = Window.partitionBy("node").orderBy(F.desc("value"))
+    offers = (links.join(state.select(F.col("node").alias("b"), F.col("core").alias("offer")).hint("merge"), "b")
+              .groupBy(F.col("a").alias("node"), F.col("offer").alias("value")).agg(F.count("*").alias("times")))
+    supported = offers.withColumn("reached", F.sum("times").over(above)).groupBy("node").agg(
+        F.max(F.least("value", "reached")).alias("supported"))
+    return state.join(supported.hint("merge"), "node").select(
+        "node", "ties", F.least("core", "supported").alias("core"), F.col("core").alias("previous"))
+
+
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``node, ties, core`` of undirected ``edges(a, b)``, each pair once and without loops.
 
@@ -123,14 +138,8 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     links = stored(edges.select("a", "b").union(edges.select("b", "a")), "ties")
     state = stored(links.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("ties")).withColumn(
         "core", F.col("ties")), "cores")
-    above = Window.partitionBy("node").orderBy(F.desc("value"))
     while True:
-        offers = (links.join(state.select(F.col("node").alias("b"), F.col("core").alias("offer")), "b")
-                  .groupBy(F.col("a").alias("node"), F.col("offer").alias("value")).agg(F.count("*").alias("times")))
-        supported = offers.withColumn("reached", F.sum("times").over(above)).groupBy("node").agg(
-            F.max(F.least("value", "reached")).alias("supported"))
-        after = stored(state.join(supported, "node").select(
-            "node", "ties", F.least("core", "supported").alias("core"), F.col("core").alias("previous")), "cores")
+        after = stored(supported_cores(links, state), "cores")
         changed = after.where("core < previous").limit(1).count()
         state = after.drop("previous")
         if not changed:

@@ -76,6 +76,13 @@ def test_core_numbers_equal_peeling(spark, sf001):
     assert {tuple(r) for r in batch.repost_rings(spark, sf001).collect()} == peeled(ties)
 
 
+def test_cores_are_not_sent_through_the_driver(spark):
+    links = spark.createDataFrame([(1, 2), (2, 1)], "a long, b long")
+    after = communities.supported_cores(links, links.selectExpr("a AS node", "1L AS ties", "1L AS core"))
+    assert {tuple(r) for r in after.collect()} == {(1, 1, 1, 1), (2, 1, 1, 1)}
+    assert "Broadcast" not in after._jdf.queryExecution().executedPlan().toString()
+
+
 def edit_distance_within_one(a, b):
     if a == b:
         return 0
