@@ -26,7 +26,7 @@ from pyspark.sql.utils import AnalysisException
 from tagstream.functions.text import parse_post_time, utc_day
 from tagstream.operators.posts import flatten_posts, track_filter
 from tagstream.operators.words import WORD_COLUMNS, post_words
-from tagstream.session import enable_checkpoints
+from tagstream.session import enable_checkpoints, stored
 from tagstream.sources.terms import Term
 
 NO_DAY = "none"
@@ -73,8 +73,10 @@ def merge_words(spark: SparkSession, table: str, batch_raw: DataFrame, terms: li
         .select("r.*")
     )
     existing, ledger = _read_table(spark, table), _read_table(spark, ledger_path(table))
-    winners, days = latest, []
-    if ledger is not None:
+    days = []
+    if ledger is None:
+        winners = stored(latest, "newest-deliveries")
+    else:
         known = (ledger.join(latest.select(F.col("id").alias("post_id")), "post_id", "left_semi")
                  .groupBy("post_id").agg(F.max("received_at").alias("held_at"), F.collect_set("day").alias("days")))
         winners = latest.join(known, latest.id == known.post_id, "left").where(
@@ -92,14 +94,15 @@ def merge_words(spark: SparkSession, table: str, batch_raw: DataFrame, terms: li
     if existing is None:
         new_words.write.mode("overwrite").partitionBy("day").parquet(table)
         return
-    existing = existing.where(F.col("day").isin(days + [r.day for r in new_words.select("day").distinct().collect()]))
+    # Splitting and stemming posts is the costly part, so it is done once for all uses below.
+    new_words = stored(new_words, "new-words")
     winner_ids = winners.select(F.col("id").alias("post_id"))
-    old_rows = existing.join(winner_ids, "post_id", "left_semi")
-    touched = old_rows.select("day").union(new_words.select("day")).distinct()
-    kept = existing.join(touched, "day", "left_semi").join(winner_ids, "post_id", "left_anti")
+    old_rows = existing.where(F.col("day").isin(days)).join(winner_ids, "post_id", "left_semi")
+    touched = [r.day for r in old_rows.select("day").union(new_words.select("day")).distinct().collect()]
+    kept = existing.where(F.col("day").isin(touched)).join(winner_ids, "post_id", "left_anti")
     # One empty marker row per touched day, so a day whose rows all went away
     # is still overwritten; readers skip rows without a post id.
-    markers = touched.select(
+    markers = spark.createDataFrame([(d,) for d in touched], "day string").select(
         *[F.lit(None).cast(existing.schema[c].dataType).alias(c) for c in WORD_COLUMNS + ["received_at"]],
         "day",
     )

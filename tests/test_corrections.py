@@ -72,3 +72,25 @@ def test_merge_starts_with_posts_that_match_nothing(spark, tmp_dir):
     merge.merge_words(spark, table, post(1, "still nothing"), TERMS, [])
     merge.merge_words(spark, table, post(2, "#spark cats"), TERMS, [])
     assert sorted(r.word for r in merge.read_words_table(spark, table).collect()) == ["cat", "spark"]
+
+
+def test_merge_splits_posts_into_words_once(spark, tmp_dir, monkeypatch):
+    table = posixpath.join(tmp_dir, "words")
+    now = dt.datetime(2026, 3, 1, 12)
+    # Made-up deliveries of two posts.
+    post = lambda i: spark.createDataFrame(
+        [(i, "Sun Mar 01 10:00:00 +0000 2026", "#spark cats", (1, "ann"), None, None, now)], RAW_POST_SCHEMA)
+    merge.merge_words(spark, table, post(1), TERMS, [])
+    made, post_words = spark.sparkContext.accumulator(0), merge.post_words
+
+    def counted(time):
+        made.add(1)
+        return time
+
+    count = F.udf(counted, "timestamp").asNondeterministic()
+    monkeypatch.setattr(merge, "post_words", lambda *args, **more: post_words(*args, **more).withColumn(
+        "created_at", count("created_at")))
+    merge.merge_words(spark, table, post(2), TERMS, [])
+    assert made.value == 2
+    assert sorted((r.post_id, r.word) for r in merge.read_words_table(spark, table).collect()) == [
+        (1, "cat"), (1, "spark"), (2, "cat"), (2, "spark")]
