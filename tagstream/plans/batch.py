@@ -202,7 +202,7 @@ def recurring_phrases(spark: SparkSession, tables_dir: str, track: str = DEFAULT
 
 def word_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each plain word of the matched posts was used far more than usual."""
-    return bursts.word_bursts(Feed(spark, tables_dir).words())
+    return bursts.word_bursts(Feed(spark, tables_dir).words_to_group())
 
 
 def shared_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -343,27 +343,27 @@ def format_record(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences, posts and authors per (word, is_hashtag)."""
-    return counts.word_counts(Feed(spark, tables_dir).words())
+    return counts.word_counts(Feed(spark, tables_dir).words_to_group())
 
 
 def hashtag_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and hashtag: distinct posts, distinct authors, occurrences."""
-    return counts.hashtag_daily_counts(Feed(spark, tables_dir).words())
+    return counts.hashtag_daily_counts(Feed(spark, tables_dir).words_to_group())
 
 
 def author_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per author and word: occurrences and distinct posts."""
-    return counts.author_word_counts(Feed(spark, tables_dir).words())
+    return counts.author_word_counts(Feed(spark, tables_dir).words_to_group())
 
 
 def top_words_per_day(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k most frequent plain words of each day."""
-    return counts.top_words_per_day(Feed(spark, tables_dir).words(), k)
+    return counts.top_words_per_day(Feed(spark, tables_dir).words_to_group(), k)
 
 
 def word_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily occurrences of each word beside the previous calendar day's."""
-    return counts.word_day_over_day(Feed(spark, tables_dir).words())
+    return counts.word_day_over_day(Feed(spark, tables_dir).words_to_group())
 
 
 def word_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -373,12 +373,12 @@ def word_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tfidf_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and plain word: tf x ln(days / days with the word)."""
-    return counts.tfidf_by_day(Feed(spark, tables_dir).words())
+    return counts.tfidf_by_day(Feed(spark, tables_dir).words_to_group())
 
 
 def hashtag_spikes(spark: SparkSession, tables_dir: str, factor: float = 3.0, minimum: int = 20) -> DataFrame:
     """Hours where a hashtag's distinct posts jump above its trailing day average."""
-    return counts.hashtag_spikes(Feed(spark, tables_dir).words(), factor, minimum)
+    return counts.hashtag_spikes(Feed(spark, tables_dir).words_to_group(), factor, minimum)
 
 
 def copy_campaigns(spark: SparkSession, tables_dir: str, min_posts: int = 3) -> DataFrame:
@@ -398,7 +398,7 @@ def collocations_pmi(spark: SparkSession, tables_dir: str, min_count: int = 5) -
 
 def hashtag_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of hashtags used together, with distinct posts and authors."""
-    return pairs.hashtag_cooccurrence(Feed(spark, tables_dir).words())
+    return pairs.hashtag_cooccurrence(Feed(spark, tables_dir).words_to_group())
 
 
 def word_cooccurrence(spark: SparkSession, tables_dir: str, min_posts: int = 2) -> DataFrame:
@@ -408,7 +408,7 @@ def word_cooccurrence(spark: SparkSession, tables_dir: str, min_posts: int = 2)
 
 def hashtag_graph_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted PageRank of hashtags on their co-occurrence graph."""
-    co = pairs.hashtag_cooccurrence(Feed(spark, tables_dir).words())
+    co = pairs.hashtag_cooccurrence(Feed(spark, tables_dir).words_to_group())
     edges = co.select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"),
                       F.col("posts").cast("double").alias("weight"))
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
@@ -434,7 +434,7 @@ def hashtag_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_words_per_hashtag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hashtag: estimated distinct plain words in the posts carrying it."""
-    return sketches.approx_distinct_words_per_hashtag(Feed(spark, tables_dir).words())
+    return sketches.approx_distinct_words_per_hashtag(Feed(spark, tables_dir).words_to_group())
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, phi: float = 0.005) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import math
 from collections import Counter, defaultdict
@@ -155,3 +156,22 @@ def test_vocabulary_reports(spark, sf01):
                 if grp["post_id"].nunique() >= 3}
     got = {r.body: (r.posts, r.authors) for r in batch.copy_campaigns(spark, sf01).collect()}
     assert got == expected
+
+
+def test_no_task_groups_the_words_of_a_whole_large_file(spark, tmp_dir, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from tagstream.plans import feed
+    from tagstream.sources.tables import RAW_POST_SCHEMA
+
+    at = dt.datetime(2026, 3, 1)
+    rows = [(i, "Sun Mar 01 00:00:00 +0000 2026", f"#harborvote ship{i % 7}", (1, "ann"), None, "en", at) for i in range(4000)]
+    spark.createDataFrame(rows, RAW_POST_SCHEMA).coalesce(1).write.parquet(f"{tmp_dir}/raw_posts.parquet")
+    spark.createDataFrame([("default", 1, "the")], "list_name string, line_no int, word string").write.parquet(
+        f"{tmp_dir}/stop_words.parquet")
+    spark.createDataFrame([(1, "harbor", "#harborvote", at, None)], "term_id int, track string, term string, "
+                          "added_at timestamp, removed_at timestamp").write.parquet(f"{tmp_dir}/tracked_terms.parquet")
+    monkeypatch.setattr(feed, "POSTS_A_TASK", 100)
+    words = feed.Feed(spark, tmp_dir, stop_list="default").words_to_group()
+    tasks = words.groupBy(F.spark_partition_id()).agg(F.count_distinct("post_id").alias("posts")).collect()
+    assert sum(r.posts for r in tasks) == 4000 and max(r.posts for r in tasks) <= 200
