@@ -368,7 +368,7 @@ def word_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When and in which post each word first appeared, and on how many days."""
-    return counts.word_first_seen(Feed(spark, tables_dir).words())
+    return counts.word_first_seen(Feed(spark, tables_dir).words_to_group())
 
 
 def tfidf_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
