@@ -7,8 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagstream.functions.text import normalize_text_tokens
-from tagstream.operators.words import post_words
+from tagstream.functions.text import is_hashtag, is_kept_word, normalize_text_tokens
+from tagstream.operators.words import with_stems
 from tagstream.session import stored
 from tagstream.sources.terms import Term, matches_terms
 
@@ -105,12 +105,15 @@ def track_contrast(posts: DataFrame, terms: list[Term], stop_words: Iterable[str
         return posts.sparkSession.createDataFrame(
             [], "track string, word string, posts bigint, other_posts bigint, score double")
     in_track = [f"in_{i}" for i in range(len(tracks))]
-    matches = posts.select("post_id", *(
-        F.coalesce(matches_terms(F.col("effective_text"), [t.normalized for t in terms if t.track == track]),
-                   F.lit(False)).alias(name) for track, name in zip(tracks, in_track)))
-    members = matches.groupBy("post_id").agg(*(F.max(name).alias(name) for name in in_track))
-    used = post_words(posts, stop_words).where("not is_hashtag").select("post_id", "word").distinct()
-    counts = stored(used.join(members, "post_id").groupBy("word").agg(
+    # Texts are read once; each post then has its words and tracks in one row, whichever delivery they come from.
+    plain = F.filter("stems", lambda s: ~is_hashtag(s) & is_kept_word(s))
+    matches = [F.coalesce(matches_terms(F.col("effective_text"), [t.normalized for t in terms if t.track == track]),
+                          F.lit(False)).alias(name) for track, name in zip(tracks, in_track)]
+    read = with_stems(posts.select("post_id", "effective_text", *matches), stop_words, ["post_id", *in_track])
+    members = read.groupBy("post_id").agg(
+        F.array_distinct(F.flatten(F.collect_list(F.array_distinct(plain)))).alias("words"),
+        *(F.max(name).alias(name) for name in in_track))
+    counts = stored(members.select(F.explode("words").alias("word"), *in_track).groupBy("word").agg(
         F.count("*").alias("all_posts"), *(F.count_if(name).alias(name) for name in in_track)), "track-word-counts")
     everything, *inside = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("all_posts", *in_track))).first()
 

@@ -152,7 +152,7 @@ def post_search(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
 def track_contrast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words that set the posts of each track apart from all others."""
     feed = Feed(spark, tables_dir)
-    return discovery.track_contrast(feed.posts(), feed.all_terms, feed.stops)
+    return discovery.track_contrast(feed.in_small_parts(feed.posts()), feed.all_terms, feed.stops)
 
 
 # ----- matched posts ---------------------------------------------------------

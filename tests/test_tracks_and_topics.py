@@ -74,3 +74,29 @@ def test_frequent_words_are_found(spark):
     (row,) = approx_top_words(rare.union(often)).collect()
     assert row.word == "often" and row.estimate == pytest.approx(200, abs=0.0005 * 20_200)
     assert approx_top_words(rare.limit(0)).collect() == []
+
+
+@pytest.fixture()
+def counted(spark):
+    """Counts the rows for which a column is worked out."""
+    made = spark.sparkContext.accumulator(0)
+
+    def count(value):
+        made.add(1)
+        return value
+
+    return made, lambda column, kind: F.udf(count, kind).asNondeterministic()(column)
+
+
+def test_track_contrast_reads_texts_once(spark, counted):
+    from tagstream.operators.discovery import track_contrast
+
+    made, count = counted
+    terms = [Term(1, "sea", "#port", "#port", None, None), Term(2, "town", "#vote", "#vote", None, None)]
+    # The second post's track and one of its words come from different deliveries.
+    rows = [(1, "#port ships"), (2, "#vote"), (2, "ships mayor"), (3, None)]
+    df = spark.createDataFrame([(i, "ann", None, text, None, text, "isTweet") for i, text in rows], POSTS)
+    found = track_contrast(df.withColumn("effective_text", count("effective_text", "string")), terms, []).collect()
+    assert made.value == len(rows)
+    assert {(r.track, r.word, r.posts, r.other_posts) for r in found} == {
+        ("sea", "ship", 1, 1), ("sea", "mayor", 0, 1), ("town", "ship", 1, 1), ("town", "mayor", 1, 0)}
