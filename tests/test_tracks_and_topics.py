@@ -100,3 +100,23 @@ def test_track_contrast_reads_texts_once(spark, counted):
     assert made.value == len(rows)
     assert {(r.track, r.word, r.posts, r.other_posts) for r in found} == {
         ("sea", "ship", 1, 1), ("sea", "mayor", 0, 1), ("town", "ship", 1, 1), ("town", "mayor", 1, 0)}
+
+
+def test_sentiment_shift_scores_posts_once(spark, counted):
+    made, count = counted
+    rows = [(day, "vote", 4, n, n / 4) for day, n in ((dt.date(2026, 3, 1), 1), (dt.date(2026, 3, 2), 3))]
+    daily = spark.createDataFrame(rows, "day date, hashtag string, posts bigint, positives bigint, share double")
+    found = models.sentiment_shift(daily.withColumn("share", count("share", "double"))).collect()
+    assert sorted((r.day.day, r.shift) for r in found if r.shift is not None) == [(2, 0.5)]
+    assert made.value == len(rows)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_hashtags_alone_are_those_among_all_words(spark, request, which):
+    from tagstream.operators.words import post_hashtags
+    from tagstream.plans.feed import Feed
+
+    feed = Feed(spark, request.getfixturevalue(which))
+    among_all = feed.words().where("is_hashtag").select("post_id", F.col("word").alias("hashtag"))
+    alone = post_hashtags(feed.matched(), feed.stops)
+    assert alone.count() > 0 and alone.exceptAll(among_all).isEmpty() and among_all.exceptAll(alone).isEmpty()
