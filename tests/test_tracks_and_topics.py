@@ -102,6 +102,17 @@ def test_track_contrast_reads_texts_once(spark, counted):
         ("sea", "ship", 1, 1), ("sea", "mayor", 0, 1), ("town", "ship", 1, 1), ("town", "mayor", 1, 0)}
 
 
+def test_word_cooccurrence_finds_words_once(spark, counted):
+    from tagstream.operators.pairs import word_cooccurrence
+
+    made, count = counted
+    rows = [(i, word, False) for i in (1, 2) for word in ("port", "ship")] + [(1, "sail", False)]
+    words = spark.createDataFrame(rows, "post_id bigint, word string, is_hashtag boolean")
+    found = word_cooccurrence(words.withColumn("word", count("word", "string"))).collect()
+    assert [tuple(r) for r in found] == [("port", "ship", 2)]
+    assert made.value == len(rows)
+
+
 def test_sentiment_shift_scores_posts_once(spark, counted):
     made, count = counted
     rows = [(day, "vote", 4, n, n / 4) for day, n in ((dt.date(2026, 3, 1), 1), (dt.date(2026, 3, 2), 3))]
